@@ -1,0 +1,6 @@
+-- Current trades: the last-loaded row of every (account_id, contract_note).
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, contract_note
+                               ORDER BY load_date DESC, trade_id DESC) AS rn
+  FROM trades
+) WHERE rn = 1

@@ -1,0 +1,52 @@
+-- HIFO allocations over all history, in closed form with window functions.
+-- Per key, sales j in date order and lots k in priority order:
+--   D(j)   = quantity of sales 1..j
+--   E(k,i) = quantity of lots 1..k eligible for sale i (dated on or before it)
+--   U(k,j) = max(0, max over i <= j of D(i) - E(k,i))   demand lots 1..k cannot serve
+--   C(k,j) = U(k-1,j) - U(k,j)                           lot k consumed through sale j
+--   alloc  = C(k,j) - C(k,j-1)
+-- It needs sales x lots rows per key, so it checks the matcher on small data only.
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, contract_note
+                                 ORDER BY load_date DESC, trade_id DESC) AS rn
+    FROM trades
+  ) WHERE rn = 1 AND side IN ('Buy', 'Sell') AND quantity > 0
+),
+s AS (
+  SELECT account_id, code, contract_note AS sell_note, trade_date AS sell_date,
+         unit_price AS sell_price,
+         row_number() OVER w AS j,
+         sum(quantity) OVER (w ROWS UNBOUNDED PRECEDING) AS d
+  FROM cur WHERE side = 'Sell'
+  WINDOW w AS (PARTITION BY account_id, code ORDER BY trade_date, unit_price, contract_note)
+),
+b AS (
+  SELECT account_id, code, contract_note AS buy_note, trade_date AS buy_date, quantity,
+         row_number() OVER (PARTITION BY account_id, code
+                            ORDER BY unit_price DESC, trade_date DESC, contract_note DESC) AS k
+  FROM cur WHERE side = 'Buy'
+),
+p AS (
+  SELECT s.account_id, s.code, s.j, s.d, s.sell_note, s.sell_date, s.sell_price, b.k, b.buy_note,
+         sum(CASE WHEN b.buy_date <= s.sell_date AND b.buy_note <> s.sell_note
+                  THEN b.quantity ELSE 0 END)
+           OVER (PARTITION BY s.account_id, s.code, s.j ORDER BY b.k ROWS UNBOUNDED PRECEDING) AS e
+  FROM s JOIN b ON s.account_id = b.account_id AND s.code = b.code
+),
+u AS (
+  SELECT *, greatest(0, max(d - e) OVER (PARTITION BY account_id, code, k ORDER BY j
+                                         ROWS UNBOUNDED PRECEDING)) AS u
+  FROM p
+),
+c AS (
+  SELECT *, coalesce(lag(u) OVER (PARTITION BY account_id, code, j ORDER BY k), d) - u AS c
+  FROM u
+),
+a AS (
+  SELECT *, c - coalesce(lag(c) OVER (PARTITION BY account_id, code, k ORDER BY j), 0) AS alloc
+  FROM c
+)
+SELECT account_id, code, CAST(alloc AS BIGINT) AS quantity, buy_note, sell_note, sell_date,
+       sell_price, CAST(year(sell_date + INTERVAL 6 MONTH) AS INTEGER) AS tax_year
+FROM a WHERE alloc > 0
