@@ -3,11 +3,13 @@
 Jobs that persist allocations, quarantine files or rewritten stores put them
 under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), so
 that an executor lost mid-job never takes an intermediate result with it.
-The folder is read from the session; this module never invents one.
+The folder is read from the session; only a local-mode session without one
+gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,15 +25,22 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, without a trailing slash."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, without a trailing slash.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``). A
+    local-mode session, whose executors share one machine, gets a fresh
+    temporary folder when none is set.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder that every "
-            "executor can reach before running jobs that persist tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder that every "
+                "executor can reach before running jobs that persist tables"
+            )
+        path = tempfile.mkdtemp(prefix="sparklots-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -44,3 +44,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def stream_source(root: str, name: str) -> str:
+    """Path for ``readStream`` over table ``name``, stored as one file or a folder.
+
+    The file stream source needs a folder or a glob; a one-character class
+    turns the table path into a glob that matches exactly that path.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
