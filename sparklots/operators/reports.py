@@ -167,13 +167,15 @@ def profit_loss_report(lines: DataFrame, with_grand_total: bool = False) -> Data
     return report
 
 
-REPORT_ORDER = [
-    F.col("code").asc_nulls_last(),
-    F.col("line_order").asc(),
-    F.col("trade_date").desc(),
-    F.col("sell_note").asc_nulls_last(),
-    F.col("contract_note").asc(),
-]
+def report_order() -> list[Column]:
+    """Code (grand totals last), line order, date descending, then the notes."""
+    return [
+        F.col("code").asc_nulls_last(),
+        F.col("line_order").asc(),
+        F.col("trade_date").desc(),
+        F.col("sell_note").asc_nulls_last(),
+        F.col("contract_note").asc(),
+    ]
 
 
 def number_rows(df: DataFrame, order: list[Column], partition: list[str] | None = None,
@@ -190,7 +192,7 @@ def write_csv_by_account(df: DataFrame, path: str, order: list[Column] | None =
     satisfies the ordering the partitioned writer needs, so rows land in the
     file in report order without another sort.
     """
-    indexed = number_rows(df, order or REPORT_ORDER)
+    indexed = number_rows(df, order or report_order())
     columns = ["index"] + [c for c in df.columns]
     (
         indexed.select(*columns)
