@@ -540,8 +540,9 @@ _STATEMENT_PARSED = """
 parsed AS (
   SELECT file_name, line_no, account_id, f,
          trim(f[1]) AS d, trim(f[2]) AS ref, trim(f[3]) AS details, trim(f[4]) AS debit, trim(f[5]) AS credit
-  FROM (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, account_id, string_split(line, ',') AS f
-        FROM statement_lines)
+  FROM (SELECT file_name, line_no, arg_min(account_id, line) AS account_id,
+               string_split(min(line), ',') AS f
+        FROM statement_lines GROUP BY file_name, line_no)
 ),
 contracts AS (
   SELECT *, list_filter(string_split_regex(coalesce(details, ''), '\\s+'), lambda t: length(t) > 0) AS tok

@@ -14,7 +14,7 @@ without a Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparklots.functions.dates import parse_day_first
@@ -138,13 +138,21 @@ def accepted_trades(classified: DataFrame, file_ids: DataFrame, base_trade_id: i
     """Accepted lines in the trade store's columns, with new trade and load ids.
 
     ``file_ids`` maps ``file_name`` to ``file_index`` (0, 1, ...). A line's
-    trade id is ``base_trade_id + file_index * 2**24 + line_no``: unique while a
-    file has fewer than 16 million lines, and the same on every rerun.
+    trade id is ``base_trade_id + file_index * 2**24 + position``, its position
+    among the file's accepted lines: unique while a file has fewer than 16
+    million lines, and the same on every rerun.
     """
     ids = file_ids.select("file_name", "file_index", "load_id")
-    rows = classified.filter(F.col("reason").isNull()).join(ids, ["file_name"])
+    in_file = Window.partitionBy("file_name").orderBy("line_no", "line")
+    rows = (
+        classified.filter(F.col("reason").isNull())
+        .join(ids, ["file_name"])
+        .withColumn("_position", F.row_number().over(in_file))
+    )
     return rows.select(
-        (F.lit(base_trade_id) + F.col("file_index") * F.lit(1 << 24) + F.col("line_no")).cast("long").alias("trade_id"),
+        (F.lit(base_trade_id) + F.col("file_index") * F.lit(1 << 24) + F.col("_position")).cast("long").alias(
+            "trade_id"
+        ),
         "account_id",
         "code",
         "company",

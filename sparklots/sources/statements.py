@@ -26,10 +26,16 @@ COLUMNS = [
 def parse_statement_lines(lines: DataFrame) -> DataFrame:
     """Typed contract lines of statements, with ``reason`` set on malformed ones.
 
-    Lines repeating a ``(file_name, line_no)`` count once. Fields are trimmed;
-    details split on runs of white space.
+    Lines repeating a ``(file_name, line_no)`` count once; when their text
+    differs, the smallest text is kept, so the choice never depends on the
+    partitioning. Fields are trimmed; details split on runs of white space.
     """
-    rows = lines.dropDuplicates(["file_name", "line_no"]).withColumn("_f", F.split("line", ","))
+    rows = (
+        lines.groupBy("file_name", "line_no")
+        .agg(F.min(F.struct("line", "account_id")).alias("_first"))
+        .select("file_name", "line_no", "_first.line", "_first.account_id")
+        .withColumn("_f", F.split("line", ","))
+    )
     field = [F.trim(F.get(F.col("_f"), i)) for i in range(5)]
     rows = rows.select(
         "file_name", "line_no", "account_id",
