@@ -41,8 +41,7 @@ class LoadStore:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(path)
-        names = [f.split()[0] for f in schema.split(",")] if isinstance(schema, str) else schema.fieldNames()
-        return df.select(*[n.strip() for n in names])
+        return df.select(*self.spark.createDataFrame([], schema).columns)
 
     def audits(self) -> DataFrame:
         return self.read("load_audit", AUDIT_DDL)
