@@ -99,3 +99,47 @@ def test_no_lot_or_sale_over_allocated(spark):
         filled[sell] += q
     assert all(used[n] <= qty[n] for n in used)
     assert all(filled[n] <= qty[n] for n in filled)
+
+
+def brute_force_by_sale_price(rows, first, last):
+    """One year's sales, dearest first, against full lots: the plain loop."""
+    by_key = defaultdict(list)
+    for r in rows:
+        if r[5] in ("Buy", "Sell") and r[6] > 0:
+            by_key[(r[1], r[2])].append(r)
+    out = []
+    for key, trades in by_key.items():
+        remaining = {t[11]: t[6] for t in trades if t[5] == "Buy"}
+        lots = sorted((t for t in trades if t[5] == "Buy"), key=lambda t: (t[7], t[4], t[11]), reverse=True)
+        year_sales = [t for t in trades if t[5] == "Sell" and first <= t[4] <= last]
+        for sale in sorted(year_sales, key=lambda t: (t[7], t[4], t[11]), reverse=True):
+            need = sale[6]
+            for lot in lots:
+                if need == 0:
+                    break
+                if lot[4] > sale[4] or lot[11] == sale[11] or remaining[lot[11]] == 0:
+                    continue
+                take = min(need, remaining[lot[11]])
+                remaining[lot[11]] -= take
+                need -= take
+                out.append((key[0], key[1], take, lot[11], sale[11]))
+    return sorted(out)
+
+
+def test_single_year_matcher_equals_brute_force(spark):
+    import datetime as dt
+
+    from sparklots.operators.matching import match_lots_by_sale_price
+
+    rows = random_trades(6)
+    # The report window of 2020 runs from 30 June 2019 to 1 July 2020.
+    df = spark.createDataFrame(rows, TRADES)
+    got = match_lots_by_sale_price(df, 2020).select("account_id", "code", "quantity", "buy_note", "sell_note")
+    expected = brute_force_by_sale_price(rows, dt.date(2019, 6, 30), dt.date(2020, 7, 1))
+    assert sorted(tuple(r) for r in got.collect()) == expected
+    # Moving the January trades to 1-5 July puts some sales past the window's end.
+    shifted = [r[:4] + (r[4].replace(month=7 if r[4].month == 1 else r[4].month),) + r[5:] for r in rows]
+    df = spark.createDataFrame(shifted, TRADES)
+    got = match_lots_by_sale_price(df, 2020).select("account_id", "code", "quantity", "buy_note", "sell_note")
+    expected = brute_force_by_sale_price(shifted, dt.date(2019, 6, 30), dt.date(2020, 7, 1))
+    assert sorted(tuple(r) for r in got.collect()) == expected
