@@ -186,18 +186,18 @@ def number_rows(df: DataFrame, order: list[Column], partition: list[str] | None
 
 
 def write_csv_by_account(df: DataFrame, path: str, order: list[Column] | None = None) -> None:
-    """Write one CSV per account with a header, a 0-based index and ISO dates.
+    """Write CSV with a header, ISO dates and a 0-based index within each account.
 
-    The index comes from a window partitioned by account, whose sort already
-    satisfies the ordering the partitioned writer needs, so rows land in the
-    file in report order without another sort.
+    Rows are range-partitioned by account, so every file holds whole accounts
+    in account order, and the window that numbers the rows reuses that
+    partitioning and its sort: one exchange, and no file per account (which
+    would mean millions of small files on a large platform).
     """
-    indexed = number_rows(df, order or report_order())
-    columns = ["index"] + [c for c in df.columns]
+    indexed = number_rows(df.repartitionByRange("account_id"), order or report_order())
+    columns = ["account_id", "index"] + [c for c in df.columns if c != "account_id"]
     (
         indexed.select(*columns)
         .write.mode("error")
-        .partitionBy("account_id")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)

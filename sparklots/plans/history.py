@@ -56,14 +56,14 @@ def age_buckets(listing: DataFrame) -> DataFrame:
 
 
 _LISTING_CSV_DDL = (
-    "index bigint, code string, trade_date date, calendar_year int, year_diff int, side string, "
+    "account_id bigint, index bigint, code string, trade_date date, calendar_year int, year_diff int, side string, "
     "quantity bigint, unit_price decimal(16,5), trade_value decimal(17,5), "
     "brokerage_incl_gst decimal(16,4), gst decimal(16,4), contract_note bigint, "
-    "total_value decimal(18,5), account_id bigint"
+    "total_value decimal(18,5)"
 )
 _BUCKETS_CSV_DDL = (
-    "index bigint, code string, side string, year_diff int, quantity bigint, "
-    "signed_value decimal(38,5), account_id bigint"
+    "account_id bigint, index bigint, code string, side string, year_diff int, quantity bigint, "
+    "signed_value decimal(38,5)"
 )
 
 

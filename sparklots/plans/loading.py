@@ -70,9 +70,11 @@ def load_exports(spark: SparkSession, lines: DataFrame, trades: DataFrame, audit
     batch = f"batch={base_load}"
 
     work = run_dir(spark, "load_exports")
-    classified_path = work + "/classified"
-    exports.classify_lines(exports.parse_export_lines(waiting), stored).write.mode("error").parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
+    # The parsed lines feed two branches of the classification; parse them once.
+    exports.parse_export_lines(waiting).write.mode("error").parquet(work + "/parsed")
+    parsed = spark.read.parquet(work + "/parsed")
+    exports.classify_lines(parsed, stored).write.mode("error").parquet(work + "/classified")
+    classified = spark.read.parquet(work + "/classified")
     file_ids = exports.number_files(waiting, base_load)
     file_ids.write.mode("error").parquet(work + "/files")
     file_ids = spark.read.parquet(work + "/files")

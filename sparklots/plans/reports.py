@@ -94,11 +94,11 @@ def ledger_profit_loss_report(spark: SparkSession, root: str, year: int = REPORT
 
 
 REPORT_CSV_DDL = (
-    "index bigint, code string, trade_date date, line_type string, line_order int, net_qty bigint, "
+    "account_id bigint, index bigint, code string, trade_date date, line_type string, line_order int, net_qty bigint, "
     "sell_qty bigint, buy_qty bigint, unit_price decimal(16,5), amount decimal(38,5), "
     "contract_note bigint, sell_note bigint, days_held int, gain decimal(38,5), "
     "expenses decimal(38,6), taxable_gain decimal(38,6), total_expenses decimal(38,6), "
-    "total_gain decimal(38,6), total_taxable_gain decimal(38,6), account_id bigint"
+    "total_gain decimal(38,6), total_taxable_gain decimal(38,6)"
 )
 
 
@@ -139,7 +139,7 @@ def price_order_lines(spark: SparkSession, root: str, year: int = REPORT_YEAR) -
 
 
 PRICE_ORDER_CSV_DDL = (
-    "index bigint, code string, trade_date date, line_type string, quantity bigint, "
+    "account_id bigint, index bigint, code string, trade_date date, line_type string, quantity bigint, "
     "unit_price decimal(16,5), amount decimal(38,5), contract_note bigint, sell_note bigint, "
     "days_held int, gain decimal(38,5), expenses decimal(38,6), taxable_gain decimal(38,6), "
     "account_id bigint"

@@ -64,7 +64,8 @@ def exports_handler(state: BucketState, trades: DataFrame, load_date, base_trade
         commit_folder(spark, numbered, f"{state.path}/files/batch={batch_id}")
         files = read_files(spark, state.path)
         all_lines = state.read("lines", LINES_DDL, touched).unionByName(lines)
-        classified = exports.classify_lines(exports.parse_export_lines(all_lines), trades)
+        exports.parse_export_lines(all_lines).write.mode("error").parquet(work + "/parsed")
+        classified = exports.classify_lines(spark.read.parquet(work + "/parsed"), trades)
         classified.write.mode("error").parquet(work + "/classified")
         classified = spark.read.parquet(work + "/classified")
         accepted = exports.accepted_trades(classified, files, base_trade, load_date)
