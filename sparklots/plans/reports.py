@@ -141,8 +141,7 @@ def price_order_lines(spark: SparkSession, root: str, year: int = REPORT_YEAR) -
 PRICE_ORDER_CSV_DDL = (
     "account_id bigint, index bigint, code string, trade_date date, line_type string, quantity bigint, "
     "unit_price decimal(16,5), amount decimal(38,5), contract_note bigint, sell_note bigint, "
-    "days_held int, gain decimal(38,5), expenses decimal(38,6), taxable_gain decimal(38,6), "
-    "account_id bigint"
+    "days_held int, gain decimal(38,5), expenses decimal(38,6), taxable_gain decimal(38,6)"
 )
 
 
