@@ -29,7 +29,7 @@ import heapq
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparklots.functions.dates import report_window, tax_year
@@ -337,13 +337,27 @@ def match_lot_details_by_sale_price(current: DataFrame, year: int,
 
     Only sales of the report window of ``year`` are matched and every purchase
     starts with its whole quantity, whatever other years consumed.
+
+    Lots bought before the window are eligible for every sale of it, so they
+    are drawn strictly in priority order and at most the year's sold quantity
+    of them is ever used. A running sum in Spark keeps only that prefix of the
+    old lots, so a key's buffer in the sweep holds the year's lots plus lots
+    covering the year's sales, not the key's whole history.
     """
     first, last = report_window(year, rules)
+    first_day, last_day = F.unix_date(F.lit(first)), F.unix_date(F.lit(last))
     rows = sweep_input(current)
-    rows = rows.filter(
-        (F.col("is_buy") & (F.col("day") <= F.unix_date(F.lit(last))))
-        | (~F.col("is_buy") & F.col("day").between(F.unix_date(F.lit(first)), F.unix_date(F.lit(last))))
-    )
+    year_sales = rows.filter(~F.col("is_buy") & F.col("day").between(first_day, last_day))
+    demand = year_sales.groupBy(*KEY).agg(F.sum("quantity").alias("_demand"))
+    lots = rows.filter(F.col("is_buy") & (F.col("day") <= last_day)).join(demand, KEY, "inner")
+    priority = Window.partitionBy(*KEY).orderBy(
+        F.col("price_u").desc(), F.col("day").desc(), F.col("contract_note").desc()
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    used_before = F.coalesce(F.sum("quantity").over(priority), F.lit(0))
+    old = lots.filter(F.col("day") < first_day)
+    old = old.withColumn("_before", used_before).filter(F.col("_before") < F.col("_demand"))
+    recent = lots.filter(F.col("day") >= first_day)
+    rows = year_sales.unionByName(old.select(*_SWEEP_INPUT)).unionByName(recent.select(*_SWEEP_INPUT))
     same_day = rules.same_day
     ordered = rows.repartition(*KEY).sortWithinPartitions(*KEY)
     return _from_sweep(

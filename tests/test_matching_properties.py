@@ -143,3 +143,18 @@ def test_single_year_matcher_equals_brute_force(spark):
     got = match_lots_by_sale_price(df, 2020).select("account_id", "code", "quantity", "buy_note", "sell_note")
     expected = brute_force_by_sale_price(shifted, dt.date(2019, 6, 30), dt.date(2020, 7, 1))
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_single_year_matcher_with_lots_bought_before_the_window(spark):
+    import datetime as dt
+
+    from sparklots.operators.matching import match_lots_by_sale_price
+
+    rows = random_trades(7)
+    # Half the trades move to early 2019, before the 2020 window opens: their
+    # buys are old lots of which only a prefix can be used, their sales are ignored.
+    moved = [r[:4] + (r[4].replace(year=2019),) + r[5:] if i % 2 else r for i, r in enumerate(rows)]
+    df = spark.createDataFrame(moved, TRADES)
+    got = match_lots_by_sale_price(df, 2020).select("account_id", "code", "quantity", "buy_note", "sell_note")
+    expected = brute_force_by_sale_price(moved, dt.date(2019, 6, 30), dt.date(2020, 7, 1))
+    assert sorted(tuple(r) for r in got.collect()) == expected
