@@ -589,6 +589,106 @@ SELECT f.account_id, f.contract_note, f.file_name, f.line_no,
        f.trade_value AS statement_value, c.total_value AS trade_value
 FROM firsts f LEFT JOIN cur c ON c.account_id = f.account_id AND c.contract_note = f.contract_note"""
 
+# Broker export lines: quote-aware field split, validation in the order of the
+# reasons, refusal of stored or repeated notes, and the ids a load gives.
+_EXPORT_LINES = """
+waiting AS (
+  SELECT DISTINCT file_name, line_no, account_id, line FROM export_lines
+  WHERE file_name NOT IN (SELECT source_file FROM load_audit WHERE source_file IS NOT NULL)
+),
+files AS (
+  SELECT file_name, min(account_id) AS account_id,
+         row_number() OVER (ORDER BY file_name) - 1 AS file_index
+  FROM waiting GROUP BY file_name
+),
+base AS (
+  SELECT (SELECT max(trade_id) FROM trades) + 1 AS base_trade,
+         greatest((SELECT max(load_id) FROM trades), (SELECT max(load_id) FROM load_audit)) + 1 AS base_load
+),
+split AS (
+  SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS raw
+  FROM waiting WHERE line_no <> 1 AND length(line) > 0
+),
+fields AS (
+  SELECT file_name, line_no, account_id, line, len(raw) AS n,
+         list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                            THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM split
+),
+typed AS (
+  SELECT file_name, line_no, account_id, line, n, f[1] AS code, f[2] AS company, f[4] AS side,
+         CASE WHEN regexp_full_match(f[3], '[0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{4}')
+              THEN CAST(coalesce(try_strptime(f[3], '%d/%m/%Y'), try_strptime(f[3], '%d-%m-%Y')) AS DATE)
+         END AS trade_date,
+         CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS quantity,
+         CASE WHEN regexp_full_match(f[6], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(f[6] AS DECIMAL(16,5)) END AS unit_price,
+         CASE WHEN regexp_full_match(f[7], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(f[7] AS DECIMAL(16,5)) END AS trade_value,
+         CASE WHEN regexp_full_match(f[8], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(f[8] AS DECIMAL(16,4)) END AS brokerage_incl_gst,
+         CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(f[9] AS DECIMAL(16,4)) END AS gst,
+         CASE WHEN regexp_full_match(f[10], '[+-]?[0-9]+') THEN TRY_CAST(f[10] AS BIGINT) END AS contract_note,
+         CASE WHEN regexp_full_match(f[11], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(f[11] AS DECIMAL(16,5)) END AS total_value
+  FROM fields
+),
+checked AS (
+  SELECT *,
+         CASE WHEN n <> 11 THEN 'field_count'
+              WHEN coalesce(length(code), 0) = 0 THEN 'empty_code'
+              WHEN trade_date IS NULL THEN 'bad_date'
+              WHEN side IS NULL OR side NOT IN ('Buy', 'Sell') THEN 'bad_side'
+              WHEN quantity IS NULL OR quantity = 0 THEN 'bad_quantity'
+              WHEN unit_price IS NULL OR trade_value IS NULL OR brokerage_incl_gst IS NULL OR gst IS NULL
+                   OR contract_note IS NULL OR total_value IS NULL THEN 'bad_number'
+         END AS format_error
+  FROM typed
+),
+firsts AS (
+  SELECT account_id, contract_note, min((file_name, line_no)) AS first_line
+  FROM checked WHERE format_error IS NULL GROUP BY ALL
+),
+classified AS (
+  SELECT c.*,
+         CASE WHEN c.format_error IS NOT NULL THEN c.format_error
+              WHEN EXISTS (SELECT 1 FROM trades t WHERE t.account_id = c.account_id
+                                                    AND t.contract_note = c.contract_note) THEN 'already_loaded'
+              WHEN (c.file_name, c.line_no) <> (SELECT first_line FROM firsts x
+                                                WHERE x.account_id = c.account_id
+                                                  AND x.contract_note = c.contract_note) THEN 'repeated_note'
+         END AS reason
+  FROM checked c
+),
+accepted AS (
+  SELECT (SELECT base_trade FROM base) + fl.file_index * 16777216
+           + row_number() OVER (PARTITION BY c.file_name ORDER BY c.line_no, c.line) AS trade_id,
+         c.account_id, c.code, c.company, c.trade_date, c.side, abs(c.quantity) AS quantity, c.unit_price,
+         abs(c.trade_value) AS trade_value, c.brokerage_incl_gst, c.gst, c.contract_note,
+         abs(c.total_value) AS total_value, c.file_name AS source_file,
+         (SELECT base_load FROM base) + fl.file_index AS load_id, DATE '2027-01-01' AS load_date
+  FROM classified c JOIN files fl ON fl.file_name = c.file_name
+  WHERE c.reason IS NULL
+)"""
+
+LOAD_BROKER_EXPORTS = f"""WITH {_EXPORT_LINES.strip()}
+SELECT CAST(trade_id AS BIGINT) AS trade_id, account_id, code, company, trade_date, side,
+       CAST(quantity AS BIGINT) AS quantity, unit_price, CAST(trade_value AS DECIMAL(16,5)) AS trade_value,
+       brokerage_incl_gst, gst, contract_note, CAST(total_value AS DECIMAL(16,5)) AS total_value,
+       source_file, CAST(load_id AS BIGINT) AS load_id, load_date
+FROM accepted"""
+
+REJECT_EXPORT_LINES = f"""WITH {_EXPORT_LINES.strip()}
+SELECT file_name, line_no, account_id, reason, line FROM classified WHERE reason IS NOT NULL"""
+
+EXPORT_LOAD_AUDIT = f"""WITH {_EXPORT_LINES.strip()},
+counts AS (
+  SELECT file_name, count(*) AS rows_read, count(*) FILTER (WHERE reason IS NULL) AS rows_inserted
+  FROM classified GROUP BY file_name
+)
+SELECT CAST((SELECT base_load FROM base) + f.file_index AS BIGINT) AS load_id, f.account_id,
+       f.file_name AS source_file, CAST(coalesce(c.rows_read, 0) AS BIGINT) AS rows_read,
+       CAST(coalesce(c.rows_inserted, 0) AS BIGINT) AS rows_inserted,
+       CAST(coalesce(c.rows_read, 0) - coalesce(c.rows_inserted, 0) AS BIGINT) AS rows_rejected,
+       DATE '2027-01-01' AS load_date
+FROM files f LEFT JOIN counts c ON c.file_name = f.file_name"""
+
 # Query name -> SQL.
 BY_QUERY = {
     "match_lots": MATCH_LOTS,
@@ -635,4 +735,7 @@ BY_QUERY = {
     "stream_open_positions": STREAM_OPEN_POSITIONS,
     "parse_cash_statements": PARSE_CASH_STATEMENTS,
     "statement_trade_reconciliation": STATEMENT_TRADE_RECONCILIATION,
+    "load_broker_exports": LOAD_BROKER_EXPORTS,
+    "reject_export_lines": REJECT_EXPORT_LINES,
+    "export_load_audit": EXPORT_LOAD_AUDIT,
 }
