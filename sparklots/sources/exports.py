@@ -202,3 +202,51 @@ def number_files(lines: DataFrame, base_load_id: int) -> DataFrame:
     numbered = files.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[0][1], pair[1]))
     df = spark.createDataFrame(numbered, "file_name string, account_id bigint, file_index bigint")
     return df.withColumn("load_id", (F.lit(base_load_id) + F.col("file_index")).cast("long"))
+
+
+def read_line_files(spark, paths, account_id: int) -> DataFrame:
+    """Text files as ``file_name, line_no, account_id, line`` rows, one per line.
+
+    Each file is read whole (broker exports and statements are small files) and
+    split into numbered lines with ``posexplode``, so line numbers follow the
+    file and not the order in which Spark happens to read its splits. CRLF and
+    a missing final newline are both accepted; the empty piece after a final
+    newline is not a line.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("value"),
+    )
+    pieces = files.select(
+        "file_name",
+        F.posexplode(F.split(F.regexp_replace("value", r"\r\n?", "\n"), "\n")).alias("_pos", "line"),
+        F.size(F.split(F.regexp_replace("value", r"\r\n?", "\n"), "\n")).alias("_n"),
+        F.col("value").endswith("\n").alias("_trailing"),
+    )
+    kept = pieces.filter(~(F.col("_trailing") & (F.col("_pos") == F.col("_n") - 1)))
+    return kept.select(
+        "file_name",
+        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        F.lit(account_id).cast("long").alias("account_id"),
+        "line",
+    )
+
+
+def read_securities_listing(spark, path: str) -> DataFrame:
+    """An exchange listing CSV as the security dimension.
+
+    The listing has a header and six fields; the first five are kept (code,
+    company, listing date, industry group, market cap), and the rows are
+    stamped with the load date and the listing's file name.
+    """
+    schema = "code string, company string, listing_date string, industry_group string, market_cap string, _extra string"
+    raw = spark.read.schema(schema).option("header", True).csv(path)
+    return raw.select(
+        "code",
+        "company",
+        F.coalesce(*[F.try_to_date("listing_date", fmt) for fmt in ("yyyy-MM-dd", "d/M/yyyy")]).alias("listing_date"),
+        "industry_group",
+        F.col("market_cap").try_cast("long").alias("market_cap"),
+        F.current_date().alias("load_date"),
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+    )

@@ -166,3 +166,30 @@ def test_cash_statement_lines(spark):
     load_statements(spark, lines, store)
     stored = store.read("statement_trades", "account_id bigint, contract_note bigint")
     assert stored.count() == 3
+
+
+def test_reading_export_files_from_disk(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up broker files: CRLF with a final newline, and LF without one.
+    with open(f"{folder}/one.csv", "w", newline="") as f:
+        f.write("\r\n".join(FILE_A) + "\r\n")
+    with open(f"{folder}/two.csv", "w", newline="") as f:
+        f.write("\n".join(FILE_B))
+    lines = exports.read_line_files(spark, folder, 1)
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    expected = sorted([("one.csv", i + 1, line) for i, line in enumerate(FILE_A)]
+                      + [("two.csv", i + 1, line) for i, line in enumerate(FILE_B)])
+    assert got == expected
+
+
+def test_reading_a_security_listing(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up exchange listing with a sixth field that is dropped.
+    with open(f"{folder}/listing.csv", "w") as f:
+        f.write("Code,Company,Listed,Group,Cap,Note\n")
+        f.write('AAA,"ALPHA, LTD",2001-02-03,Materials,1000,x\n')
+        f.write("9ZZ,NINE ZED,,,,\n")
+    rows = {r.code: r for r in exports.read_securities_listing(spark, folder).collect()}
+    assert rows["AAA"].company == "ALPHA, LTD" and rows["AAA"].listing_date == dt.date(2001, 2, 3)
+    assert rows["AAA"].market_cap == 1000 and rows["AAA"].source_file == "listing.csv"
+    assert rows["9ZZ"].listing_date is None and rows["9ZZ"].market_cap is None
