@@ -59,27 +59,43 @@ _SWEEP_OUTPUT = pa.schema([
     ("buy_gst_u", pa.int64()),
     ("sell_trade_id", pa.int64()),
     ("buy_trade_id", pa.int64()),
+    ("row_kind", pa.int8()),
+    ("matched", pa.int64()),
+    ("sale_fee_u", pa.int64()),
+    ("sale_gst_u", pa.int64()),
 ])
 _SWEEP_DDL = (
     "account_id bigint, code string, quantity bigint, buy_note bigint, sell_note bigint, "
     "sell_day int, sell_price_u bigint, buy_day int, buy_price_u bigint, buy_quantity bigint, "
-    "buy_fee_u bigint, buy_gst_u bigint, sell_trade_id bigint, buy_trade_id bigint"
+    "buy_fee_u bigint, buy_gst_u bigint, sell_trade_id bigint, buy_trade_id bigint, "
+    "row_kind tinyint, matched bigint, sale_fee_u bigint, sale_gst_u bigint"
 )
 
+# Kinds of sweep output rows: a (sale, lot) allocation, or one summary row per sale.
+LOT_ROW, SALE_ROW = 0, 1
+
 DETAIL_COLUMNS = [
     "account_id", "code", "quantity", "buy_note", "sell_note", "sell_date", "sell_price",
     "tax_year", "buy_date", "buy_price", "buy_quantity", "buy_brokerage", "buy_gst",
     "sell_trade_id", "buy_trade_id",
 ]
 
+SALE_COLUMNS = [
+    "account_id", "code", "sell_note", "sell_date", "sell_price", "tax_year", "quantity", "matched",
+    "sale_brokerage", "sale_gst", "sell_trade_id",
+]
+
 
 def sweep_input(trades: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """Narrow, integer-typed rows for the sweep, buys and sales with quantity > 0.
+    """Narrow, integer-typed rows for the sweep: buys with shares, and every sale.
+
+    A sale of no shares allocates nothing but still counts as a sale.
 
     ``opening`` optionally gives ``(account_id, buy_note, opening)`` remainders of
     lots that earlier runs already drew on; other buys open with their quantity.
     """
-    rows = trades.filter(F.col("side").isin(BUY, SELL) & (F.col("quantity") > 0)).select(
+    has_shares = (F.col("quantity") > 0) | ((F.col("side") == SELL) & (F.col("quantity") == 0))
+    rows = trades.filter(F.col("side").isin(BUY, SELL) & has_shares).select(
         "account_id",
         "code",
         (F.col("side") == BUY).alias("is_buy"),
@@ -108,8 +124,12 @@ def sweep_input(trades: DataFrame, opening: DataFrame | None = None) -> DataFram
     return rows.select(*_SWEEP_INPUT)
 
 
-def _hifo_sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sweep rows sorted by key, day, side rank, price and note; emit allocations."""
+def _hifo_sweep(batches: Iterator[pa.RecordBatch], emit_sales: bool = False) -> Iterator[pa.RecordBatch]:
+    """Sweep rows sorted by key, day, side rank, price and note; emit allocations.
+
+    With ``emit_sales`` each sale also yields one summary row (its quantity, the
+    shares matched and its fees), so reports need not read the trades again.
+    """
     key = None
     heap: list[list] = []
     for batch in batches:
@@ -158,12 +178,26 @@ def _hifo_sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out["buy_gst_u"].append(lot[6])
                 out["sell_trade_id"].append(tid[i])
                 out["buy_trade_id"].append(lot[7])
+                out["row_kind"].append(LOT_ROW)
+                out["matched"].append(None)
+                out["sale_fee_u"].append(None)
+                out["sale_gst_u"].append(None)
                 need -= take
                 lot[3] -= take
                 if lot[3] == 0:
                     heapq.heappop(heap)
             for lot in skipped:
                 heapq.heappush(heap, lot)
+            if emit_sales:
+                for name, value in (
+                    ("account_id", acct[i]), ("code", code[i]), ("quantity", qty[i]), ("buy_note", None),
+                    ("sell_note", note[i]), ("sell_day", day[i]), ("sell_price_u", price[i]),
+                    ("buy_day", None), ("buy_price_u", None), ("buy_quantity", None), ("buy_fee_u", None),
+                    ("buy_gst_u", None), ("sell_trade_id", tid[i]), ("buy_trade_id", None),
+                    ("row_kind", SALE_ROW), ("matched", qty[i] - need), ("sale_fee_u", fee[i]),
+                    ("sale_gst_u", gst[i]),
+                ):
+                    out[name].append(value)
         if out["quantity"]:
             yield pa.RecordBatch.from_pydict(out, schema=_SWEEP_OUTPUT)
 
@@ -187,10 +221,14 @@ def _from_sweep(raw: DataFrame) -> DataFrame:
         from_unscaled(F.col("buy_gst_u"), 16, FEE_SCALE).alias("buy_gst"),
         "sell_trade_id",
         "buy_trade_id",
+        F.col("row_kind").cast("int").alias("row_kind"),
+        "matched",
+        from_unscaled(F.col("sale_fee_u"), 16, FEE_SCALE).alias("sale_brokerage"),
+        from_unscaled(F.col("sale_gst_u"), 16, FEE_SCALE).alias("sale_gst"),
     )
 
 
-def sweep(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sweep(rows: DataFrame, rules: Rules = DEFAULT_RULES, emit_sales: bool = False) -> DataFrame:
     """Run the HIFO sweep over prepared rows (see :func:`sweep_input`)."""
     # On one day, buys come before sales when a same-day purchase may supply a sale.
     side_rank = F.when(F.col("is_buy"), 0 if rules.same_day else 1).otherwise(
@@ -202,7 +240,7 @@ def sweep(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .sortWithinPartitions(*KEY, "day", "side_rank", "price_u", "contract_note")
         .select(*_SWEEP_INPUT)
     )
-    return _from_sweep(ordered.mapInArrow(_hifo_sweep, _SWEEP_DDL))
+    return _from_sweep(ordered.mapInArrow(lambda batches: _hifo_sweep(batches, emit_sales), _SWEEP_DDL))
 
 
 def match_lot_details(current: DataFrame, rules: Rules = DEFAULT_RULES,
@@ -212,7 +250,12 @@ def match_lot_details(current: DataFrame, rules: Rules = DEFAULT_RULES,
     Columns: :data:`DETAIL_COLUMNS`. ``current`` must hold one row per
     ``(account_id, contract_note)``.
     """
-    return sweep(sweep_input(current, opening), rules)
+    return sweep(sweep_input(current, opening), rules).select(*DETAIL_COLUMNS)
+
+
+def match_with_sales(current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All-history allocations and one summary row per sale, told apart by ``row_kind``."""
+    return sweep(sweep_input(current), rules, emit_sales=True)
 
 
 def match_lots(current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -297,6 +340,10 @@ def _match_key_by_sale_price(rows: list[tuple], out: dict, same_day: bool) -> No
             out["buy_gst_u"].append(lot[9])
             out["sell_trade_id"].append(s[10])
             out["buy_trade_id"].append(lot[10])
+            out["row_kind"].append(LOT_ROW)
+            out["matched"].append(None)
+            out["sale_fee_u"].append(None)
+            out["sale_gst_u"].append(None)
             need -= take
             remaining[pos] -= take
             if remaining[pos] == 0:
@@ -362,7 +409,7 @@ def match_lot_details_by_sale_price(current: DataFrame, year: int,
     ordered = rows.repartition(*KEY).sortWithinPartitions(*KEY)
     return _from_sweep(
         ordered.mapInArrow(lambda batches: _by_sale_price_sweep(batches, same_day), _SWEEP_DDL)
-    )
+    ).select(*DETAIL_COLUMNS)
 
 
 def match_lots_by_sale_price(current: DataFrame, year: int,

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from sparklots.operators.current import current_trades
 from sparklots.operators.matching import (
     DETAIL_COLUMNS,
-    match_lot_details,
+    LOT_ROW,
+    SALE_COLUMNS,
+    SALE_ROW,
     match_lot_details_by_sale_price,
+    match_with_sales,
 )
 from sparklots.operators.pricing import price_allocations
 from sparklots.rules import DEFAULT_RULES, Rules
@@ -73,10 +76,47 @@ def stored_details(spark: SparkSession, details: DataFrame, job: str) -> DataFra
     return read_allocations(spark, path)
 
 
+_MATCH_DDL = (
+    "account_id bigint, code string, quantity bigint, buy_note bigint, sell_note bigint, "
+    "sell_date date, sell_price decimal(16,5), buy_date date, buy_price decimal(16,5), "
+    "buy_quantity bigint, buy_brokerage decimal(16,4), buy_gst decimal(16,4), "
+    "sell_trade_id bigint, buy_trade_id bigint, matched bigint, sale_brokerage decimal(16,4), "
+    "sale_gst decimal(16,4), row_kind int, tax_year int"
+)
+
+
+def stored_match(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
+                 job: str = "match_lots") -> tuple[DataFrame, DataFrame]:
+    """All-history matching, persisted once: ``(allocations, sales)``.
+
+    One sweep writes both the allocations (with their lots' details) and one
+    summary row per sale (quantity, shares matched, fees), partitioned by row
+    kind and tax year. Reports and yearly totals then read the tax years they
+    need from this store instead of deduplicating the trade store again.
+    """
+    path = run_dir(spark, job) + "/allocations"
+    rows = match_with_sales(current(spark, root), rules)
+    replace_table(rows, path, partition_by=["row_kind", "tax_year"])
+    stored = read_store(spark, path, _MATCH_DDL)
+    details = stored.filter(F.col("row_kind") == LOT_ROW).select(*DETAIL_COLUMNS)
+    sales = stored.filter(F.col("row_kind") == SALE_ROW).select(*SALE_COLUMNS)
+    return details, sales
+
+
 def allocation_details(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
                        job: str = "match_lots") -> DataFrame:
     """All-history HIFO allocations with lot details, persisted and read back."""
-    return stored_details(spark, match_lot_details(current(spark, root), rules), job)
+    return stored_match(spark, root, rules, job)[0]
+
+
+def sale_rows_as_trades(sales: DataFrame) -> DataFrame:
+    """Stored sale summaries in the trade columns that sale lines and totals read."""
+    return sales.select(
+        "account_id", "code", F.col("sell_date").alias("trade_date"), F.lit("Sell").alias("side"),
+        "quantity", F.col("sell_price").alias("unit_price"), F.col("sell_note").alias("contract_note"),
+        F.col("sale_brokerage").alias("brokerage_incl_gst"), F.col("sale_gst").alias("gst"),
+        "matched", "tax_year",
+    )
 
 
 def allocation_details_by_sale_price(spark: SparkSession, root: str, year: int,

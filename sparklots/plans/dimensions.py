@@ -11,7 +11,6 @@ from sparklots.plans.common import LOAD_DATE, table
 from sparklots.schemas import ACCOUNTS, SECURITIES
 from sparklots.session import run_dir
 from sparklots.sources.store import read_store, replace_table
-from sparklots.sources.tables import path_exists
 
 
 def load_security_listing(spark: SparkSession, root: str, load_date: str = LOAD_DATE) -> DataFrame:
@@ -80,7 +79,6 @@ def security_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "load_security_listing",
-    "path_exists",
     "register_account_holders",
     "register_securities",
     "security_name_history",

@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklots.functions.dates import window_tax_years
-from sparklots.functions.money import fee_of
 from sparklots.operators.current import buys, matchable_trades
 from sparklots.operators.ledger import clean_ledger
 from sparklots.operators.pricing import lot_details_from_links, price_allocations
 from sparklots.operators.reports import (
     LOT,
-    SALE,
     lot_lines,
     profit_loss_lines,
     profit_loss_report,
@@ -28,10 +26,10 @@ from sparklots.operators.reports import (
 )
 from sparklots.plans.common import (
     REPORT_YEAR,
-    allocation_details,
     allocation_details_by_sale_price,
     current,
-    read_allocations,
+    sale_rows_as_trades,
+    stored_match,
     table,
 )
 from sparklots.rules import DEFAULT_RULES, STRICT_RULES, Rules
@@ -39,12 +37,17 @@ from sparklots.session import run_dir
 
 
 def report_lines(spark: SparkSession, root: str, year: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sale and lot lines of ``year`` from all-history matching under ``rules``."""
-    trades = matchable_trades(current(spark, root))
-    details = allocation_details(spark, root, rules, job="profit_loss_report")
-    details = details.filter(F.col("tax_year").isin(window_tax_years(year, rules)))
+    """Sale and lot lines of ``year`` from all-history matching under ``rules``.
+
+    Both come from the stored matching, pruned to the tax years the report
+    window touches; the trade store is deduplicated once, by the matching.
+    """
+    details, sales = stored_match(spark, root, rules, job="profit_loss_report")
+    years = window_tax_years(year, rules)
+    details = details.filter(F.col("tax_year").isin(years))
+    sale_rows = sale_rows_as_trades(sales.filter(F.col("tax_year").isin(years)))
     lots = lot_lines(price_allocations(details, rules), year, rules)
-    return profit_loss_lines(sale_lines(trades, year, rules), lots)
+    return profit_loss_lines(sale_lines(sale_rows, year, rules), lots)
 
 
 def profit_loss_report_for(spark: SparkSession, root: str, year: int = REPORT_YEAR,
@@ -182,14 +185,11 @@ def annual_side_summary(spark: SparkSession, root: str, year: int = REPORT_YEAR)
 
 
 __all__ = [
-    "SALE",
     "annual_grand_total_report",
     "annual_price_order_report",
     "annual_profit_loss_report",
     "annual_side_summary",
-    "fee_of",
     "ledger_profit_loss_report",
     "profit_loss_report_for",
     "profit_loss_report_strict_rules",
-    "read_allocations",
 ]

@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -129,9 +126,6 @@ __all__ = [
     "ACCOUNT_COLUMNS",
     "ALLOCATIONS",
     "ALLOCATION_COLUMNS",
-    "ArrayType",
-    "BooleanType",
-    "DoubleType",
     "FEE",
     "LINES",
     "LOAD_AUDIT",
