@@ -589,6 +589,25 @@ SELECT f.account_id, f.contract_note, f.file_name, f.line_no,
        f.trade_value AS statement_value, c.total_value AS trade_value
 FROM firsts f LEFT JOIN cur c ON c.account_id = f.account_id AND c.contract_note = f.contract_note"""
 
+OPEN_LOT_DISCOUNT_CALENDAR = f"""WITH {CURRENT},{_allocations()},
+used AS (SELECT account_id, buy_note, sum(quantity) AS used FROM alloc WHERE sell_date <= DATE '2022-06-30' GROUP BY ALL),
+marks AS (
+  SELECT code, arg_max(unit_price, (trade_date, trade_id)) AS mark_price FROM cur
+  WHERE side IN ('Buy', 'Sell') AND trade_date <= DATE '2022-06-30' GROUP BY code
+),
+open_now AS (
+  SELECT c.account_id, c.code, c.contract_note AS buy_note, c.trade_date AS buy_date, c.unit_price AS buy_price,
+         c.quantity - coalesce(u.used, 0) AS remaining
+  FROM cur c LEFT JOIN used u ON u.account_id = c.account_id AND u.buy_note = c.contract_note
+  WHERE c.side = 'Buy' AND c.trade_date <= DATE '2022-06-30' AND c.quantity - coalesce(u.used, 0) > 0
+)
+SELECT o.account_id, o.code, o.buy_note, o.buy_date, o.buy_price, CAST(o.remaining AS BIGINT) AS remaining,
+       CAST(o.buy_date + INTERVAL 365 DAY AS DATE) AS discount_date,
+       CAST(greatest(CAST(o.buy_date + INTERVAL 365 DAY AS DATE) - DATE '2022-06-30', 0) AS INTEGER) AS days_to_discount,
+       m.mark_price,
+       CAST(o.remaining * (m.mark_price - o.buy_price) AS DECIMAL(38,5)) AS unrealised_gain
+FROM open_now o LEFT JOIN marks m ON m.code = o.code"""
+
 # Broker export lines: quote-aware field split, validation in the order of the
 # reasons, refusal of stored or repeated notes, and the ids a load gives.
 _EXPORT_LINES = """
@@ -738,4 +757,5 @@ BY_QUERY = {
     "load_broker_exports": LOAD_BROKER_EXPORTS,
     "reject_export_lines": REJECT_EXPORT_LINES,
     "export_load_audit": EXPORT_LOAD_AUDIT,
+    "open_lot_discount_calendar": OPEN_LOT_DISCOUNT_CALENDAR,
 }
