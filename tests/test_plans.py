@@ -41,3 +41,14 @@ def test_summaries_aggregate_map_side(spark, data_dir):
 def test_no_window_without_partition(spark, data_dir, job):
     plan = physical(job(spark, f"{data_dir}/sf0.001"))
     assert "SinglePartition" not in plan
+
+
+def test_report_reads_only_the_window_tax_years(spark, data_dir):
+    from sparklots.plans.reports import report_lines
+
+    plan = physical(report_lines(spark, f"{data_dir}/sf0.001", 2022))
+    scans = [line for line in plan.splitlines() if "PartitionFilters" in line and "tax_year" in line]
+    assert scans, "the stored matching should be pruned by tax year"
+    assert all("2021" in line and "2023" in line for line in scans)
+    # The trade store is deduplicated by the matching only, not again for the sale lines.
+    assert "trades.parquet" not in plan
