@@ -9,7 +9,7 @@ some matched a sale again under a later run, so before the ledger is trusted:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklots.operators.current import buys
@@ -18,15 +18,15 @@ from sparklots.operators.current import buys
 def clean_ledger(ledger: DataFrame) -> DataFrame:
     """The ledger with copies and re-matched sales removed.
 
-    The window is partitioned by ``(account_id, sell_note)``; that hash
-    partitioning also clusters the four-column duplicate key, so both steps
-    share one exchange.
+    The first run of each sale is a grouped minimum, aggregated map-side, and
+    the ledger keeps its rows by a semi join on ``(account_id, sell_note,
+    run_id)``; copies go by a grouped duplicate drop. Neither step gathers a
+    sale's rows into one window, so a sale stored a million times still splits
+    across tasks (adaptive execution splits a skewed join key).
     """
-    per_sale = Window.partitionBy("account_id", "sell_note")
+    first_runs = ledger.groupBy("account_id", "sell_note").agg(F.min("run_id").alias("run_id"))
     return (
-        ledger.withColumn("_first_run", F.min("run_id").over(per_sale))
-        .filter(F.col("run_id") == F.col("_first_run"))
-        .drop("_first_run")
+        ledger.join(first_runs, ["account_id", "sell_note", "run_id"], "left_semi")
         .dropDuplicates(["account_id", "sell_note", "buy_note", "run_id"])
     )
 
