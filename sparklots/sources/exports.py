@@ -134,6 +134,24 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def normalize_signs(df: DataFrame, whole_dollars: bool = False) -> DataFrame:
+    """Quantity, trade value and total value made positive; the side keeps the direction.
+
+    ``whole_dollars=True`` also truncates both values to whole dollars, as some
+    older loads stored them.
+    """
+    def value(name: str) -> Column:
+        positive = F.abs(F.col(name))
+        if whole_dollars:
+            positive = F.floor(positive)
+        return positive.cast("decimal(16,5)").alias(name)
+
+    others = [c for c in df.columns if c not in ("quantity", "trade_value", "total_value")]
+    out = df.select(*others, F.abs("quantity").cast("long").alias("quantity"), value("trade_value"),
+                    value("total_value"))
+    return out.select(*df.columns)
+
+
 def accepted_trades(classified: DataFrame, file_ids: DataFrame, base_trade_id: int, load_date) -> DataFrame:
     """Accepted lines in the trade store's columns, with new trade and load ids.
 
@@ -145,7 +163,7 @@ def accepted_trades(classified: DataFrame, file_ids: DataFrame, base_trade_id: i
     ids = file_ids.select("file_name", "file_index", "load_id")
     in_file = Window.partitionBy("file_name").orderBy("line_no", "line")
     rows = (
-        classified.filter(F.col("reason").isNull())
+        normalize_signs(classified.filter(F.col("reason").isNull()))
         .join(ids, ["file_name"])
         .withColumn("_position", F.row_number().over(in_file))
     )
@@ -158,13 +176,13 @@ def accepted_trades(classified: DataFrame, file_ids: DataFrame, base_trade_id: i
         "company",
         "trade_date",
         "side",
-        F.abs("quantity").cast("long").alias("quantity"),
+        "quantity",
         "unit_price",
-        F.abs("trade_value").cast("decimal(16,5)").alias("trade_value"),
+        "trade_value",
         "brokerage_incl_gst",
         "gst",
         "contract_note",
-        F.abs("total_value").cast("decimal(16,5)").alias("total_value"),
+        "total_value",
         F.col("file_name").alias("source_file"),
         F.col("load_id").cast("long"),
         F.lit(load_date).cast("date").alias("load_date"),

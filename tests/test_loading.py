@@ -193,3 +193,15 @@ def test_reading_a_security_listing(spark):
     assert rows["AAA"].company == "ALPHA, LTD" and rows["AAA"].listing_date == dt.date(2001, 2, 3)
     assert rows["AAA"].market_cap == 1000 and rows["AAA"].source_file == "listing.csv"
     assert rows["9ZZ"].listing_date is None and rows["9ZZ"].market_cap is None
+
+
+def test_signs_made_positive_and_whole_dollars(spark):
+    rows = [trade_row(1, 1, "AAA", "2021-01-01", "Sell", 5, "1.25")]
+    df = spark.createDataFrame(rows, TRADES)
+    negative = df.selectExpr(*[f"-{c} AS {c}" if c in ("quantity", "trade_value", "total_value") else c
+                               for c in df.columns])
+    plain = exports.normalize_signs(negative).first()
+    assert (plain.quantity, plain.trade_value, plain.total_value) == (5, Decimal("6.25000"), Decimal("4.75000"))
+    whole = exports.normalize_signs(negative, whole_dollars=True).first()
+    assert (whole.trade_value, whole.total_value) == (Decimal("6.00000"), Decimal("4.00000"))
+    assert negative.columns == exports.normalize_signs(negative).columns
