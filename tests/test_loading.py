@@ -205,3 +205,14 @@ def test_signs_made_positive_and_whole_dollars(spark):
     whole = exports.normalize_signs(negative, whole_dollars=True).first()
     assert (whole.trade_value, whole.total_value) == (Decimal("6.00000"), Decimal("4.00000"))
     assert negative.columns == exports.normalize_signs(negative).columns
+
+
+def test_statement_files_from_disk(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up cash statement, written as a file with CRLF line ends.
+    with open(f"{folder}/cash.csv", "w", newline="") as f:
+        f.write("\r\n".join(STATEMENT) + "\r\n")
+    lines = exports.read_line_files(spark, folder, 1)
+    store = LoadStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    accepted = load_statements(spark, lines, store)
+    assert sorted(r.contract_note for r in accepted.collect()) == [7001, 7002, 7003]
