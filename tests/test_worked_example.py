@@ -115,3 +115,18 @@ def test_buys_before_later_sales(spark, root):
     all_buys = {i for i, line in enumerate(worked_example_rows()) if line[5] == "Buy"}
     # Every buy except 106 and 301 (rows 5 and 9) has a strictly later sale.
     assert notes == all_buys - {5, 9}
+
+
+def test_price_order_report_and_its_side_summary(spark, root):
+    lines = reports.annual_price_order_report(spark, root, 2022)
+    sales = {r.sell_note: r for r in lines.filter("line_type = 'Sell'").collect()}
+    assert sales[105].quantity == -120 and sales[105].expenses == Decimal("24")
+    lots = {(r.sell_note, r.contract_note): r.quantity for r in lines.filter("line_type = 'Buy'").collect()}
+    assert lots[(105, 102)] == 100 and lots[(105, 104)] == 20
+    summary = {(r.code, r.line_type): r for r in reports.annual_side_summary(spark, root, 2022).collect()}
+    aaa_buys = summary[("AAA", "Buy")]
+    assert aaa_buys.quantity == 120
+    # 100 shares at 9 and 20 at 7 sold at 8: -100 + 20.
+    assert aaa_buys.gain == Decimal("-80")
+    # A sale with no lot has gains of 0, never NULL.
+    assert summary[("FFF", "Sell")].gain == 0 and ("FFF", "Buy") not in summary
