@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from sparklots.llm.decontamination import benchmark_overlap, is_contaminated
 from sparklots.llm.exact_dedup import mark_copies
 from sparklots.llm.mixing import mix_sources
+from sparklots.llm.ngram_join import similar_documents
 from sparklots.llm.quality import KEEP_FROM, with_quality
 from sparklots.llm.sharding import assign_shards
+from sparklots.llm.substring_dedup import remove_repeated_passages
 from sparklots.llm.token_files import read_documents, write_tokens
 from sparklots.llm.toxicity import with_toxicity
 from sparklots.llm.url_filter import judge_urls
@@ -119,3 +121,15 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    return remove_repeated_passages(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )

@@ -100,7 +100,7 @@ def _split(row, data, offsets, word_bytes, values) -> Words:
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     return Words(
         row, data, offsets, starts, ends, np.searchsorted(starts, offsets),
-        _range_hashes(values[data], starts, ends),
+        run_hashes(values[data], starts, ends),
     )
 
 
@@ -114,7 +114,7 @@ _UP = _powers(_BASE, 2 * _PIECE)
 _DOWN = _powers(pow(_BASE, -1, 2**64), 2 * _PIECE)
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of values[starts[i]:ends[i]] for each i; starts ascend."""
     hashes = np.empty(len(starts), np.uint64)
     done = 0
@@ -147,4 +147,4 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     start within the last ``size`` - 1 words of one.
     """
     starts = np.arange(max(0, len(hashes) - size + 1))
-    return _range_hashes(hashes, starts, starts + size)
+    return run_hashes(hashes, starts, starts + size)
