@@ -8,10 +8,12 @@ a task is run twice. The layout of a segment is in ``token_codes``.
 
 from __future__ import annotations
 
-import re
+import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +24,25 @@ from tokenizers import Tokenizer
 
 from sparklots.llm.tables import stored
 from sparklots.llm.token_codes import Segment, encode
+from sparklots.llm.words import SPACED, WHITE_SPACE, Words, word_blocks
 
 SEGMENT_TOKENS = 1_000_000
 #: What stands for a missing key in the files.
 NO_KEY = -(2**63)
-BATCH_CHARS = 2_000_000
 #: Pieces of text whose ids a task keeps at hand, at most.
-KNOWN_PIECES = 500_000
-#: Between a plain letter and one of these marks every word tokenizer splits.
-#: The apostrophe and the signs that special tokens are written with are left out.
-_SPLIT = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?$%&*#)])|(?<=[.,;:!?$%&*#(])(?=[A-Za-z])")
-
-
-#: Python splits at these, tokenizers do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-
-
-def _words(text: str) -> list[str]:
-    return text.split() if not _SEPARATORS.search(text) else re.findall("(?:[^\\s]|[\x1c-\x1f])+", text)
+KNOWN_PIECES = 2_000_000
+#: Between a plain letter (1) and one of these marks (2) every word tokenizer
+#: splits. The apostrophe and the signs of special tokens are left out.
+_KINDS = np.full(256, 3, np.uint8)
+_KINDS[list(string.ascii_letters.encode())] = 1
+_KINDS[list(b".,;:!?$%&*#()")] = 2
+_KINDS[WHITE_SPACE] = 0
 
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer: str) -> WordEncoder:
     """The encoder of this process, kept from task to task with the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
     return WordEncoder(tokenizer)
 
 
@@ -61,39 +59,52 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, each with ``end`` appended, and where each text ends."""
-        words = [_words(text) for text in texts]
-        distinct = set().union(*words)
-        pieces = {word: _SPLIT.split(word) for word in distinct}
-        if len(self.known) > KNOWN_PIECES:
+        #: Hashes of the known pieces, ascending, and the number of each.
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        #: Piece n has the ids from ends[n] to ends[n + 1].
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For some texts at a time: the first one's row, their ids, and where each text ends.
+
+        ``end`` is appended to every text.
+        """
+        for block in word_blocks(texts, SPACED, breaks=_KINDS):
+            pieces, one, which = np.unique(block.hashes, return_index=True, return_inverse=True)
+            order = self._numbers(block, pieces, one)[which]
+            lengths = self.ends[order + 1] - self.ends[order]
+            edges = np.concatenate([[0], np.cumsum(lengths)])
+            source = np.arange(edges[-1]) + np.repeat(self.ends[order] - edges[:-1], lengths)
+            ends = edges[block.first[1:]]
+            yield block.row, np.insert(self.ids[source], ends, end), ends + np.arange(1, len(ends) + 1)
+
+    def _numbers(self, block: Words, pieces: np.ndarray, one: np.ndarray) -> np.ndarray:
+        """The number of each piece, given by hash and by one place where it stands."""
+        if len(self.hashes) > KNOWN_PIECES:
             self._forget()
-        new = sorted({p for parts in pieces.values() for p in parts if p not in self.known})
-        if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum()))
+        new = np.flatnonzero(~np.isin(pieces, self.hashes, assume_unique=True))
+        if len(new):
+            data = block.data.tobytes()
+            places = zip(block.starts[one[new]].tolist(), block.ends[one[new]].tolist(), strict=True)
+            coded = self.tokenizer.encode_batch_fast(
+                [data[a:b].decode() for a, b in places], add_special_tokens=False
+            )
+            ids = [e.ids for e in coded]
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            hashes = np.concatenate([self.hashes, pieces[new]])
+            numbers = np.concatenate([self.numbers, len(self.numbers) + np.arange(len(new))])
+            order = np.argsort(hashes)
+            self.hashes, self.numbers = hashes[order], numbers[order]
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, flat])
-        known = self.known
-        numbers = {word: [known[p] for p in parts] for word, parts in pieces.items()}
-        order, counts = [], []
-        for text in words:
-            before = len(order)
-            for word in text:
-                order += numbers[word]
-            counts.append(len(order) - before)
-        order = np.array(order, np.int64)
-        lengths = self.ends[order + 1] - self.ends[order]
-        edges = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.arange(edges[-1]) + np.repeat(self.ends[order] - edges[:-1], lengths)
-        ends = edges[np.cumsum(counts)]
-        return np.insert(self.ids[source], ends, end), ends + np.arange(1, len(ends) + 1)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
+        return self.numbers[np.searchsorted(self.hashes, pieces)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this process, kept from task to task with the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+    return WordEncoder(tokenizer)
 
 
 def write_tokens(
@@ -126,18 +137,11 @@ def write_tokens(
             return pa.record_batch({"content": pa.array([content], pa.binary())})
 
         for batch in batches:
-            row = 0
-            lengths = np.cumsum(pa.compute.utf8_length(batch.column("text")).to_numpy())
-            while row < len(lengths):
-                read = lengths[row - 1] if row else 0
-                stop = max(row + 1, int(np.searchsorted(lengths, read + BATCH_CHARS, "right")))
-                texts = batch.column("text")[row:stop].to_pylist()
-                coded, edge = encoder.encode(texts, end)
-                keys.append(batch.column("key")[row:stop].to_numpy())
+            for row, coded, edge in encoder.encode(batch.column("text"), end):
+                keys.append(batch.column("key")[row : row + len(edge)].to_numpy())
                 ids.append(coded)
                 ends.append(edge + size)
                 size += len(coded)
-                row = stop
                 if size >= SEGMENT_TOKENS:
                     yield flush()
                     keys, ids, ends, size, number = [], [], [], 0, number + 1

@@ -59,12 +59,14 @@ class Words:
 
 
 def word_blocks(
-    texts: pa.Array, word_bytes: np.ndarray, fold_case: bool = False, block_bytes: int = BLOCK_BYTES
+    texts: pa.Array, word_bytes: np.ndarray, fold_case: bool = False, block_bytes: int = BLOCK_BYTES,
+    breaks: np.ndarray | None = None,
 ) -> Iterator[Words]:
     """The words of ``texts``, about ``block_bytes`` of whole documents at a time.
 
     ``word_bytes`` says for each byte whether it belongs to words. With
-    ``fold_case`` the letters A-Z hash as a-z. A null text has no words.
+    ``fold_case`` the letters A-Z hash as a-z. A null text has no words. ``breaks``
+    gives bytes of words a kind: a word also ends between bytes of kinds 1 and 2.
     """
     data, offsets = text_bytes(texts)
     row = 0
@@ -73,7 +75,7 @@ def word_blocks(
         stop = min(max(stop, row + 1), len(texts))
         yield _split(
             row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row],
-            word_bytes, _FOLDED if fold_case else _VALUES,
+            word_bytes, _FOLDED if fold_case else _VALUES, breaks,
         )
         row = stop
 
@@ -89,11 +91,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _split(row, data, offsets, word_bytes, values) -> Words:
+def _split(row, data, offsets, word_bytes, values, breaks) -> Words:
     inside = word_bytes[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
+    if breaks is not None:
+        kinds = breaks[data]
+        between = np.flatnonzero(kinds[1:] * kinds[:-1] == 2)
+        opens[between + 1] = closes[between] = True
     filled = np.diff(offsets) > 0
     opens[offsets[:-1][filled]] = inside[offsets[:-1][filled]]
     closes[offsets[1:][filled] - 1] = inside[offsets[1:][filled] - 1]

@@ -3,6 +3,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from rows import SCHEMA, documents
 from tokenizers import Tokenizer
@@ -45,9 +46,10 @@ def test_files_hold_what_the_tokenizer_gives_for_whole_texts(spark):
 def test_encoder_forgets_and_goes_on(monkeypatch):
     monkeypatch.setattr("sparklots.llm.token_files.KNOWN_PIECES", 3)
     encoder = WordEncoder(tokenizer_json())
-    first = encoder.encode(["one two three four", ""], 2)
-    assert encoder.encode(["one two three four", ""], 2)[0].tolist() == first[0].tolist()
-    assert first[1][-1] == len(first[0])
+    texts = pa.array(["one two three four", "", None])
+    (row, first, ends), = encoder.encode(texts, 2)
+    (_, again, _), = encoder.encode(texts, 2)
+    assert row == 0 and again.tolist() == first.tolist() and ends.tolist() == [5, 6, 7]
 
 
 def test_empty_table(spark):
