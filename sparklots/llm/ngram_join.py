@@ -10,6 +10,7 @@ index are then compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,8 +76,8 @@ def signatures(live: np.ndarray, often: np.ndarray, size: int, percent: int) ->
     return np.concatenate(found)
 
 
-def linked(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of two sizes with this overlap reach the similarity."""
+def linked(overlap, size, other, percent: int):
+    """Whether sets of two sizes with this overlap reach the similarity; for arrays or columns."""
     return 100 * overlap >= percent * (size + other - overlap)
 
 
@@ -190,7 +191,8 @@ def _links(nodes: DataFrame, shared, percent: int) -> DataFrame:
                 yield pa.record_batch({
                     "signature": keys.view(np.int64),
                     "node": np.full(len(keys), node, np.int64),
-                    "single": np.full(len(keys), size - len(live), np.int64),
+                    "size": np.full(len(keys), size, np.int64),
+                    "repeated": np.full(len(keys), len(live), np.int64),
                 })
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,69 +208,104 @@ def _links(nodes: DataFrame, shared, percent: int) -> DataFrame:
             })
 
     indexed = stored(
-        nodes.select("node", "size", "live").mapInArrow(index, "signature long, node long, single long"),
+        nodes.select("node", "size", "live").mapInArrow(
+            index, "signature long, node long, size long, repeated long"
+        ),
         "signatures",
     )
     hubs = (
         indexed.groupBy("signature")
-        .agg(F.min(F.struct("single", "node")).alias("hub"), F.count("*").alias("members"))
+        .agg(
+            F.min(F.struct((F.col("size") - F.col("repeated")).alias("single"), "node", "size", "repeated"))
+            .alias("hub"),
+            F.count("*").alias("members"),
+        )
         .where("members > 1")
-        .select("signature", F.col("hub.node").alias("hub"))
+        .select("signature", "hub")
+    )
+    members = stored(
+        indexed.join(hubs, "signature")
+        .where("node != hub.node")
+        .select(
+            F.col("hub.node").alias("hub"), "node", "size",
+            # The sizes alone rule out most partners, before any set is fetched.
+            linked(
+                F.least("repeated", "hub.repeated"), F.col("size"), F.col("hub.size"), percent
+            ).alias("possible"),
+        )
+        .distinct(),
+        "families",
     )
-    members = indexed.join(hubs, "signature").where("node != hub").select("hub", "node").distinct()
     sets = nodes.select("node", "size", "live")
-    families = stored(
-        members.join(sets, "node")
+    near = stored(
+        members.where("possible").select("hub", "node")
+        .join(sets, "node")
         .join(sets.toDF("hub", "hub_size", "hub_live"), "hub")
-        .mapInArrow(compare, "hub long, node long, links boolean"),
-        "families",
+        .mapInArrow(compare, "hub long, node long, links boolean")
+        .where("links"),
+        "hub_links",
+    )
+    families = members.drop("possible").join(near, ["hub", "node"], "left").withColumn(
+        "links", F.coalesce("links", F.lit(False))
     )
-    near = families.where("links").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    return near.union(_outer_links(families, sets, percent))
+    pairs = near.select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    return pairs.union(_outer_links(families, sets.drop("size"), percent))
 
 
 def _outer_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of family members that do not link with their hub.
 
-    Families are cut into blocks. A task gets one block of such members and one
-    block of the family, and returns for each member on either side at most one
-    link into every group that it finds connected.
+    Members without another one of about their size are left out. Families are cut
+    into blocks, and a task compares one block of the members in question with
+    one block of the family. Of the links it finds it returns a forest.
     """
-    sizes = families.groupBy("hub").agg(
-        F.sum(F.when(F.col("links"), 0).otherwise(1)).alias("outer"), F.count("*").alias("members")
+    # A little wider than the ratio allows, so that rounding never parts two partners further.
+    band = F.floor(F.log(F.col("size")) / (1.001 * math.log(100 / percent)))
+    rows = families.withColumn("band", band)
+    bands = rows.groupBy("hub", "band").agg(
+        F.count("*").alias("members"), F.sum(F.when(F.col("links"), 0).otherwise(1)).alias("outer")
+    )
+    near = (
+        bands.withColumn("band", F.explode(F.array(*(F.col("band") + d for d in (-1, 0, 1)))))
+        .groupBy("hub", "band")
+        .agg(F.sum("members").alias("members"), F.sum("outer").alias("outer"))
+        .where("members > 1 and outer > 0")
+        .select("hub", "band")
     )
-    open_ = sizes.where("outer > 0 and members > 1").select(
-        "hub",
-        F.expr(f"(members - 1) div {FAMILY_BLOCK}").alias("blocks"),
-        F.expr(f"(outer - 1) div {FAMILY_BLOCK}").alias("outer_blocks"),
+    rows = rows.join(near, ["hub", "band"]).select("hub", "node", "size", "links")
+    blocks = rows.groupBy("hub").agg(
+        F.expr(f"(count(*) - 1) div {FAMILY_BLOCK} + 1").alias("blocks"),
+        F.expr(f"(count_if(not links) - 1) div {FAMILY_BLOCK} + 1").alias("outer_blocks"),
     )
-    rows = families.join(open_, "hub")
-    left = rows.where("not links").select(
-        "hub", "node", F.lit(True).alias("outer"),
-        F.expr("pmod(xxhash64(node), outer_blocks + 1)").alias("i"),
-        F.explode(F.expr("sequence(0L, blocks)")).alias("j"),
+    own = rows.join(blocks, "hub").withColumns({
+        "own_i": F.expr("if(links, -1, pmod(xxhash64(node), outer_blocks))"),
+        "own_j": F.expr("pmod(xxhash64(node), blocks)"),
+    })
+    tasks = F.array_union(
+        F.expr("transform(sequence(0L, outer_blocks - 1), i -> struct(i as i, own_j as j))"),
+        F.expr(
+            "if(links, array(), transform(sequence(0L, blocks - 1), j -> struct(own_i as i, j as j)))"
+        ),
     )
-    right = rows.select(
-        "hub", "node", F.lit(False).alias("outer"),
-        F.explode(F.expr("sequence(0L, outer_blocks)")).alias("i"),
-        F.expr("pmod(xxhash64(node), blocks + 1)").alias("j"),
+    compared = own.withColumn("task", F.explode(tasks)).select(
+        "hub", "node", "size", "task.i", "task.j",
+        (F.col("own_i") == F.col("task.i")).alias("outer"), (F.col("own_j") == F.col("task.j")).alias("inner"),
     )
 
     def block_links(table: pa.Table) -> pa.Table:
-        outer = table.column("outer").to_numpy()
         node, size = table.column("node").to_numpy(), table.column("size").to_numpy()
         live = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("live")]
-        a, b = np.flatnonzero(outer), np.flatnonzero(~outer)
+        a, b = (np.flatnonzero(table.column(side).to_numpy()) for side in ("outer", "inner"))
         if not len(a) or not len(b):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         near = linked(_overlaps([live[i] for i in a], [live[i] for i in b]), size[a][:, None], size[b][None, :], percent)
         near &= node[a][:, None] != node[b][None, :]
-        # A member's first partner, and for every other partner the first member: a forest is enough.
-        group = np.arange(len(a) + len(b))
+        # Only links between members that are not connected yet.
+        group = np.arange(len(node))
         pairs = []
         for x, y in zip(*np.nonzero(near), strict=True):
             roots = []
-            for at in (x, len(a) + y):
+            for at in (a[x], b[y]):
                 while group[at] != at:
                     group[at] = group[group[at]]
                     at = group[at]
@@ -280,8 +317,5 @@ def _outer_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFram
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return (
-        left.union(right)
-        .join(sets, "node")
-        .groupBy("hub", "i", "j")
-        .applyInArrow(block_links, "a long, b long")
+        compared.join(sets, "node").groupBy("hub", "i", "j").applyInArrow(block_links, "a long, b long")
     )
