@@ -27,6 +27,8 @@ from sparklots.llm.words import SPACED, Words, mixed, run_hashes, word_blocks
 FREQUENT = 32
 #: Larger sets index frequent shingles alone: their prefixes have too many pairs.
 PAIRED_SIZE = 120
+#: In the index, groups up to this size are compared pair by pair.
+SMALL_GROUP = 16
 #: Documents of a family that one task compares with as many others.
 FAMILY_BLOCK = 1_000
 #: Stands for a missing key while components are worked out.
@@ -109,10 +111,10 @@ def similar_documents(
     have no words have no shingles and link with nothing. Rows with the same key
     count as one document; a null key comes after all others.
 
-    How it stays linear: sets that are equal are one node. Nodes that share a
-    signature form a family around the member with the fewest shingles of its own,
-    and each is compared with that one. Only members that do not link with it are
-    compared with the rest of the family, in blocks, within tasks.
+    Sets that are equal are one node. A few nodes that share a signature are compared
+    with each other. Many form a family around the member with the fewest shingles
+    of its own, and each is compared with that one; only members that do not link
+    with it are compared with the rest of the family, in blocks, within tasks.
     """
     texts = documents.select(
         F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.col(text).alias("text")
@@ -145,6 +147,7 @@ def similar_documents(
     pairs = links.join(ids.toDF("a", "a_id"), "a").join(ids.toDF("b", "b_id"), "b")
     copies = found.join(ids, "node").where("id != first_id").select("id", "first_id")
     labels = component_labels(pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).union(copies))
+    shared.destroy()  # what follows reads stored tables
     return (
         found.select("id", "n_shingles")
         .join(labels, F.col("id") == F.col("node"), "left")
@@ -213,7 +216,7 @@ def _links(nodes: DataFrame, shared, percent: int) -> DataFrame:
         ),
         "signatures",
     )
-    hubs = (
+    groups = (
         indexed.groupBy("signature")
         .agg(
             F.min(F.struct((F.col("size") - F.col("repeated")).alias("single"), "node", "size", "repeated"))
@@ -221,31 +224,35 @@ def _links(nodes: DataFrame, shared, percent: int) -> DataFrame:
             F.count("*").alias("members"),
         )
         .where("members > 1")
-        .select("signature", "hub")
     )
+    found = indexed.join(groups, "signature")
+    # The sizes alone rule out most partners, before any set is fetched.
+    possible = linked(F.least("repeated", "hub.repeated"), F.col("size"), F.col("hub.size"), percent)
+    small = found.where(F.col("members") <= SMALL_GROUP).select("signature", "node", "size", "repeated")
+    partners = small.select("signature", F.struct("node", "size", "repeated").alias("hub"))
     members = stored(
-        indexed.join(hubs, "signature")
+        found.where(F.col("members") > SMALL_GROUP)
         .where("node != hub.node")
-        .select(
-            F.col("hub.node").alias("hub"), "node", "size",
-            # The sizes alone rule out most partners, before any set is fetched.
-            linked(
-                F.least("repeated", "hub.repeated"), F.col("size"), F.col("hub.size"), percent
-            ).alias("possible"),
+        .select(F.col("hub.node").alias("hub"), "node", "size", possible.alias("possible"), F.lit(True).alias("family"))
+        .union(
+            small.join(partners, "signature")
+            .where("node < hub.node")
+            .where(possible)
+            .select("hub.node", "node", "size", F.lit(True), F.lit(False))
         )
         .distinct(),
         "families",
     )
     sets = nodes.select("node", "size", "live")
     near = stored(
-        members.where("possible").select("hub", "node")
+        members.where("possible").select("hub", "node").distinct()
         .join(sets, "node")
         .join(sets.toDF("hub", "hub_size", "hub_live"), "hub")
         .mapInArrow(compare, "hub long, node long, links boolean")
         .where("links"),
         "hub_links",
     )
-    families = members.drop("possible").join(near, ["hub", "node"], "left").withColumn(
+    families = members.where("family").select("hub", "node", "size").join(near, ["hub", "node"], "left").withColumn(
         "links", F.coalesce("links", F.lit(False))
     )
     pairs = near.select(F.col("hub").alias("a"), F.col("node").alias("b"))

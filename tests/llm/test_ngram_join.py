@@ -41,6 +41,7 @@ def edited(rng, text, edits):
 def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, size, percent, frequent, block):
     monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
     monkeypatch.setattr(ngram_join, "FAMILY_BLOCK", block)
+    monkeypatch.setattr(ngram_join, "SMALL_GROUP", frequent // 2)
     rng = random.Random(size + frequent)
     rows = [(i, text) for i, text, *_ in documents()]
     for length in (11, 25, 60, 118, 125, 140, 400):
