@@ -19,7 +19,7 @@ from sparklots.llm.training import labelled_texts
 from sparklots.llm.words import SPACED, word_blocks
 
 #: Labelled documents of each class that the classifier is fitted to, at most.
-SAMPLE_PER_CLASS = 4_000
+SAMPLE_PER_CLASS = 1_500
 #: A document is kept when good quality is at least this likely.
 KEEP_FROM = 0.5
 #: One text's form never counts for more than these log odds.

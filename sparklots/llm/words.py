@@ -19,8 +19,8 @@ SPACED = ~WHITE_SPACE
 #: Words of ASCII digits and letters and of all characters beyond ASCII.
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
-BLOCK_BYTES = 4_000_000
-_PIECE = 1 << 20
+BLOCK_BYTES = 2_000_000
+_PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20120701).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED = _VALUES.copy()
