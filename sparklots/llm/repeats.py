@@ -10,6 +10,7 @@ pass; later steps compare exactly and only have more to do.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Each filter takes 2^27 bits, 16 MB, whatever the size of the corpus.
-CELL_BITS = 27
+#: Each filter takes 2^26 bits, 8 MB, whatever the size of the corpus.
+CELL_BITS = 26
 
 
 class RepeatFilter:
@@ -67,7 +68,7 @@ def repeat_filters(
             often = found[least - 1 :][found[least - 1 :] == found[: len(found) - least + 1]]
             flags = np.zeros(cells, bool)
             flags[often >> np.uint32(32 - (CELL_BITS - range_bits))] = True
-            bitmaps.append(np.packbits(flags, bitorder="little").tobytes())
+            bitmaps.append(zlib.compress(np.packbits(flags, bitorder="little").tobytes(), 1))
         return pa.table({"range": table.column("range")[:1], "bitmaps": pa.array([bitmaps], pa.list_(pa.binary()))})
 
     bits = [np.zeros(1 << (CELL_BITS - 3), np.uint8) for _ in counts]
@@ -78,5 +79,7 @@ def repeat_filters(
     )
     for row in counted.toLocalIterator():
         for whole, part in zip(bits, row["bitmaps"], strict=True):
-            whole[row["range"] * cells // 8 : (row["range"] + 1) * cells // 8] = np.frombuffer(part, np.uint8)
+            whole[row["range"] * cells // 8 : (row["range"] + 1) * cells // 8] = np.frombuffer(
+                zlib.decompress(part), np.uint8
+            )
     return [RepeatFilter(b) for b in bits]

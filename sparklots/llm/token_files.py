@@ -31,6 +31,7 @@ SEGMENT_TOKENS = 1_000_000
 NO_KEY = -(2**63)
 #: Pieces of text whose ids a task keeps at hand, at most.
 KNOWN_PIECES = 1_000_000
+ENCODED_AT_ONCE = 4_000
 #: Between a plain letter (1) and one of these marks (2) every word tokenizer
 #: splits. The apostrophe and the signs of special tokens are left out.
 _KINDS = np.full(256, 3, np.uint8)
@@ -82,14 +83,15 @@ class WordEncoder:
         """The number of each piece, given by hash and by one place where it stands."""
         if len(self.hashes) > KNOWN_PIECES:
             self._forget()
-        new = np.flatnonzero(~np.isin(pieces, self.hashes, assume_unique=True))
+        place = np.minimum(np.searchsorted(self.hashes, pieces), max(len(self.hashes) - 1, 0))
+        new = np.flatnonzero(self.hashes[place] != pieces) if len(self.hashes) else np.arange(len(pieces))
         if len(new):
             data = block.data.tobytes()
-            places = zip(block.starts[one[new]].tolist(), block.ends[one[new]].tolist(), strict=True)
-            coded = self.tokenizer.encode_batch_fast(
-                [data[a:b].decode() for a, b in places], add_special_tokens=False
-            )
-            ids = [e.ids for e in coded]
+            ids: list[list[int]] = []
+            for some in np.array_split(one[new], len(new) // ENCODED_AT_ONCE + 1):
+                places = zip(block.starts[some].tolist(), block.ends[some].tolist(), strict=True)
+                words = [data[a:b].decode() for a, b in places]
+                ids += [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             hashes = np.concatenate([self.hashes, pieces[new]])
             numbers = np.concatenate([self.numbers, len(self.numbers) + np.arange(len(new))])
