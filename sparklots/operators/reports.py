@@ -200,5 +200,7 @@ def write_csv_by_account(df: DataFrame, path: str, order: list[Column] | None =
         .write.mode("error")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)  # codes are kept exactly
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

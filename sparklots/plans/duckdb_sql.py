@@ -676,7 +676,7 @@ classified AS (
   FROM checked c
 ),
 accepted AS (
-  SELECT (SELECT base_trade FROM base) + fl.file_index * 16777216
+  SELECT (SELECT base_trade FROM base) + fl.file_index * 8589934592
            + row_number() OVER (PARTITION BY c.file_name ORDER BY c.line_no, c.line) AS trade_id,
          c.account_id, c.code, c.company, c.trade_date, c.side, abs(c.quantity) AS quantity, c.unit_price,
          abs(c.trade_value) AS trade_value, c.brokerage_incl_gst, c.gst, c.contract_note,

@@ -4,10 +4,14 @@ A load commits in a fixed order, each step through a staged folder rename:
 quarantined lines, accepted trades, newly registered codes, and last the
 audit rows. Readers of the committed store take only audited loads, so a load
 stopped midway is invisible, and a rerun refuses every line already loaded.
+Every attempt has folders and ids of its own, so none depends on what an
+earlier one, idle or stopped, has left.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +67,13 @@ def load_exports(spark: SparkSession, lines: DataFrame, trades: DataFrame, audit
     audits = audit.select("load_id", "source_file").unionByName(store.audits().select("load_id", "source_file"))
     # Files already audited were loaded by an earlier run.
     waiting = lines.join(audits.select(F.col("source_file").alias("file_name")).distinct(), ["file_name"], "left_anti")
-    ids = stored.agg(F.max("trade_id"), F.max("load_id")).first()
+    # Ids lie above every id on disk, also those of loads that were never audited.
+    on_disk = stored.select("trade_id", "load_id").unionByName(store.read("trades", TRADES).select("trade_id", "load_id"))
+    ids = on_disk.agg(F.max("trade_id"), F.max("load_id")).first()
     last_audit = audits.agg(F.max("load_id")).first()[0]
     base_trade = (ids[0] or 0) + 1
     base_load = max(ids[1] or 0, last_audit or 0) + 1
-    batch = f"batch={base_load}"
+    batch = f"batch={base_load}-{uuid.uuid4().hex}"  # each attempt writes folders of its own
 
     work = run_dir(spark, "load_exports")
     # The parsed lines feed two branches of the classification; parse them once.
@@ -79,7 +85,8 @@ def load_exports(spark: SparkSession, lines: DataFrame, trades: DataFrame, audit
     file_ids.write.mode("error").parquet(work + "/files")
     file_ids = spark.read.parquet(work + "/files")
 
-    commit_folder(spark, exports.rejected_lines(classified), f"{store.folder('quarantine')}/{batch}")
+    rejected = _not_stored(exports.rejected_lines(classified), store.read("quarantine", QUARANTINE_DDL))
+    commit_folder(spark, rejected, f"{store.folder('quarantine')}/{batch}")
     accepted = exports.accepted_trades(classified, file_ids, base_trade, load_date)
     commit_folder(spark, accepted, f"{store.folder('trades')}/{batch}")
     loaded = spark.read.schema(TRADES).parquet(f"{store.folder('trades')}/{batch}")
@@ -89,6 +96,12 @@ def load_exports(spark: SparkSession, lines: DataFrame, trades: DataFrame, audit
     return loaded
 
 
+def _not_stored(rejects: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rejects`` without the lines that an earlier attempt has put aside."""
+    line = [c for c in ("file_name", "line_no", "line") if c in rejects.columns]
+    return rejects.join(stored.select(*line).distinct(), line, "left_anti").select(*rejects.columns)
+
+
 def _store_for(spark: SparkSession, job: str) -> LoadStore:
     return LoadStore(spark, run_dir(spark, job))
 
@@ -144,10 +157,11 @@ def load_statements(spark: SparkSession, lines: DataFrame, store: LoadStore) ->
     statements.parse_statement_lines(lines).write.mode("error").parquet(work)
     parsed = spark.read.parquet(work)
     existing = store.read("statement_trades", STATEMENT_TRADES_DDL)
-    # The batch is named by the store's size before it, so a restarted load
-    # finds its own committed folders and skips them.
-    batch = f"batch={existing.agg(F.count(F.lit(1))).first()[0]}"
-    commit_folder(spark, statements.statement_rejects(parsed), f"{store.folder('statement_rejects')}/{batch}")
+    # Each attempt writes folders of its own; what is stored already is left out.
+    batch = f"batch={uuid.uuid4().hex}"
+    rejects = statements.statement_rejects(parsed)
+    put_aside = store.read("statement_rejects", rejects.schema)
+    commit_folder(spark, _not_stored(rejects, put_aside), f"{store.folder('statement_rejects')}/{batch}")
     accepted = statements.statement_trades(parsed)
     first_per_note = statements.first_per_note(accepted)
     new = first_per_note.join(existing.select("account_id", "contract_note"), ["account_id", "contract_note"],

@@ -177,7 +177,9 @@ def annual_side_summary(spark: SparkSession, root: str, year: int = REPORT_YEAR)
     """Per account, security and side summary of the single-year report, as CSV."""
     summary = side_summary(price_order_lines(spark, root, year))
     out = run_dir(spark, "annual_side_summary") + "/summary"
-    summary.write.mode("error").option("header", True).csv(out)
+    summary.write.mode("error").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(out)
     return spark.read.schema(
         "account_id bigint, code string, line_type string, quantity bigint, amount decimal(38,5), "
         "gain decimal(38,5), expenses decimal(38,6), taxable_gain decimal(38,6)"

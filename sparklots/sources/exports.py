@@ -112,13 +112,13 @@ def classify_lines(parsed: DataFrame, stored_trades: DataFrame) -> DataFrame:
     stored = stored_trades.select("account_id", "contract_note").distinct().withColumn("_stored", F.lit(True))
     valid = parsed.filter(F.col("format_error").isNull())
     first = valid.groupBy("account_id", "contract_note").agg(
-        F.min(F.struct("file_name", "line_no")).alias("_first")
+        F.min(F.struct("file_name", "line_no", "line")).alias("_first")
     )
     flagged = (
         parsed.join(stored, ["account_id", "contract_note"], "left")
         .join(first, ["account_id", "contract_note"], "left")
     )
-    is_first = (F.col("_first.file_name") == F.col("file_name")) & (F.col("_first.line_no") == F.col("line_no"))
+    is_first = F.col("_first") == F.struct("file_name", "line_no", "line")
     reason = (
         F.when(F.col("format_error").isNotNull(), F.col("format_error"))
         .when(F.col("_stored").isNotNull(), F.lit("already_loaded"))
@@ -156,9 +156,9 @@ def accepted_trades(classified: DataFrame, file_ids: DataFrame, base_trade_id: i
     """Accepted lines in the trade store's columns, with new trade and load ids.
 
     ``file_ids`` maps ``file_name`` to ``file_index`` (0, 1, ...). A line's
-    trade id is ``base_trade_id + file_index * 2**24 + position``, its position
-    among the file's accepted lines: unique while a file has fewer than 16
-    million lines, and the same on every rerun.
+    trade id is ``base_trade_id + file_index * 2**33 + position``, its position
+    among the file's accepted lines: unique while a file has fewer than 8
+    billion lines, and the same on every rerun.
     """
     ids = file_ids.select("file_name", "file_index", "load_id")
     in_file = Window.partitionBy("file_name").orderBy("line_no", "line")
@@ -168,7 +168,7 @@ def accepted_trades(classified: DataFrame, file_ids: DataFrame, base_trade_id: i
         .withColumn("_position", F.row_number().over(in_file))
     )
     return rows.select(
-        (F.lit(base_trade_id) + F.col("file_index") * F.lit(1 << 24) + F.col("_position")).cast("long").alias(
+        (F.lit(base_trade_id) + F.col("file_index") * F.lit(1 << 33) + F.col("_position")).cast("long").alias(
             "trade_id"
         ),
         "account_id",

@@ -216,3 +216,52 @@ def test_statement_files_from_disk(spark):
     store = LoadStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     accepted = load_statements(spark, lines, store)
     assert sorted(r.contract_note for r in accepted.collect()) == [7001, 7002, 7003]
+
+
+HEADER = (
+    "Code,Company,Date,Type,Quantity,Unit Price ($),Trade Value ($),Brokerage+GST ($),GST ($),"
+    "Contract Note,Total Value ($)"
+)
+
+
+def _load_notes(spark, store, files):
+    """Load made-up files, each given as its contract notes; returns the notes accepted."""
+    lines = [
+        (name, number, 7, line)
+        for name, notes in files.items()
+        for number, line in enumerate(
+            [HEADER, *(f"ABC,Abc Ltd,01-02-2021,Buy,10,1.5,15,1,0.1,{note},16" for note in notes)], start=1
+        )
+    ]
+    empty = [spark.createDataFrame([], schema) for schema in (TRADES, LOAD_AUDIT, SECURITIES)]
+    loaded = load_exports(spark, spark.createDataFrame(lines, LINES), *empty, "2027-01-01", store)
+    return {r.contract_note for r in loaded.collect()}
+
+
+def test_a_file_after_an_idle_run_is_loaded(spark):
+    store = LoadStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    files = {"one.csv": [1, 2]}
+    assert _load_notes(spark, store, files) == {1, 2}
+    assert _load_notes(spark, store, files) == set()
+    files["two.csv"] = [2, 3]
+    assert _load_notes(spark, store, files) == {3}
+    assert {r.contract_note for r in store.committed_trades().collect()} == {1, 2, 3}
+
+
+def test_a_load_stopped_before_its_audit_is_repeated_with_the_next_file(spark, monkeypatch):
+    store = LoadStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(exports, "file_audit", stop)
+        try:
+            _load_notes(spark, store, {"one.csv": [1]})
+        except KeyboardInterrupt:
+            pass
+    assert store.committed_trades().count() == 0
+    assert _load_notes(spark, store, {"one.csv": [1], "two.csv": [2]}) == {1, 2}
+    committed = store.committed_trades().collect()
+    assert sorted(r.contract_note for r in committed) == [1, 2]
+    assert len({r.trade_id for r in committed}) == 2
