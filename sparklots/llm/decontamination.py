@@ -23,7 +23,7 @@ WINDOW_WORDS = 13
 ONE_HIT_IN = 20
 #: Benchmarks are small. A larger one has to be given in parts.
 MAX_BENCHMARK_BYTES = 64_000_000
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 _TABLE = 1 << 22
 
 

@@ -30,8 +30,8 @@ SEGMENT_TOKENS = 1_000_000
 #: What stands for a missing key in the files.
 NO_KEY = -(2**63)
 #: Pieces of text whose ids a task keeps at hand, at most.
-KNOWN_PIECES = 1_000_000
-ENCODED_AT_ONCE = 4_000
+KNOWN_PIECES = 500_000
+ENCODED_AT_ONCE = 2_000
 #: Between a plain letter (1) and one of these marks (2) every word tokenizer
 #: splits. The apostrophe and the signs of special tokens are left out.
 _KINDS = np.full(256, 3, np.uint8)

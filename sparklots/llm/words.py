@@ -19,7 +19,7 @@ SPACED = ~WHITE_SPACE
 #: Words of ASCII digits and letters and of all characters beyond ASCII.
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 _PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20120701).integers(1, 2**63, 256, dtype=np.uint64)
@@ -82,7 +82,7 @@ def word_blocks(
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text starts in them."""
-    texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
+    texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
     _, offsets, data = texts.buffers()
     if offsets is None or not len(texts):
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
