@@ -150,7 +150,8 @@ def with_quality(
     )
     prior_odds = F.ln(F.col("_prior") / (1 - F.col("_prior")))
     return (
-        documents.withColumn("_evidence", evidence)
+        # Were it nullable, a filter on quality would judge each text once more, before the join.
+        documents.withColumn("_evidence", F.coalesce(evidence, F.lit(0.0)))
         .join(
             priors,
             F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")),
