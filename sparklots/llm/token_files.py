@@ -40,13 +40,6 @@ _KINDS[list(b".,;:!?$%&*#()")] = 2
 _KINDS[WHITE_SPACE] = 0
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer: str) -> WordEncoder:
-    """The encoder of this process, kept from task to task with the words it knows."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-    return WordEncoder(tokenizer)
-
-
 class WordEncoder:
     """Token ids by way of the distinct words of a text.
 
