@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sparklots.llm.components import component_labels
 from sparklots.llm.repeats import RepeatFilter, repeat_filters
 from sparklots.llm.tables import stored
-from sparklots.llm.words import SPACED, Words, mixed, run_hashes, word_blocks
+from sparklots.llm.words import SPACED, Words, mixed, run_hashes, slices, word_blocks
 
 #: From so many occurrences on a shingle is frequent.
 FREQUENT = 32
@@ -129,7 +130,7 @@ def similar_documents(
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = shared.value[0]
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             for block in word_blocks(batch.column("text"), SPACED, fold_case=True):
                 yield _sets(block, batch.column("id"), repeated, words, percent)
 
@@ -188,8 +189,8 @@ def _links(nodes: DataFrame, shared, percent: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value[1]
         for batch in batches:
-            for node, size, live in zip(*(batch.column(c).to_pylist() for c in ("node", "size", "live")), strict=True):
-                live = np.frombuffer(live, np.uint64)
+            for node, size, live in zip(*(batch.column(c) for c in ("node", "size", "live")), strict=True):
+                node, size, live = node.as_py(), size.as_py(), np.frombuffer(live.as_py(), np.uint64)
                 keys = signatures(live, frequent.test(live), size, percent)
                 yield pa.record_batch({
                     "signature": keys.view(np.int64),

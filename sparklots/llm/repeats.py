@@ -12,12 +12,15 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparklots.llm.words import slices
+
 #: Each filter takes 2^26 bits, 8 MB, whatever the size of the corpus.
 CELL_BITS = 26
 
@@ -47,11 +50,13 @@ def repeat_filters(
     cells = 1 << (CELL_BITS - range_bits)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *hashes(batch.column("text"))]))
-            owner = found >> np.uint64(64 - range_bits)
-            edges = np.searchsorted(owner, np.arange((1 << range_bits) + 1, dtype=np.uint64))
-            packed = (found >> np.uint64(32 - range_bits)).astype(np.uint32)
+        begins = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+        for batch in chain.from_iterable(map(slices, batches)):
+            found = np.concatenate([np.zeros(0, np.uint64), *hashes(batch.column("text"))])
+            found.sort()
+            edges = np.append(np.searchsorted(found, begins), len(found))
+            found >>= np.uint64(32 - range_bits)
+            packed = found.astype(np.uint32)
             filled = np.flatnonzero(np.diff(edges))
             yield pa.record_batch({
                 "range": pa.array(filled, pa.int32()),

@@ -20,6 +20,7 @@ SPACED = ~WHITE_SPACE
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 BLOCK_BYTES = 1_000_000
+SLICE_BYTES = 12_000_000
 _PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20120701).integers(1, 2**63, 256, dtype=np.uint64)
@@ -80,6 +81,13 @@ def word_blocks(
         row = stop
 
 
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs of about ``size`` bytes, to bound what is in memory at once."""
+    rows = max(1, batch.num_rows * size // max(batch.nbytes, size))
+    for row in range(0, batch.num_rows, rows):
+        yield batch.slice(row, rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text starts in them."""
     texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
