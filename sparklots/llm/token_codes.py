@@ -9,6 +9,7 @@ counts finds an id's place on the next level without decoding its neighbours.
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -40,13 +41,16 @@ def encode(ids: np.ndarray, keys: np.ndarray, ends: np.ndarray, part: int, numbe
 
 
 class Segment:
-    """A segment read back: its documents, and any of its ids by place."""
+    """A segment read back: its documents, and any of its ids by place.
 
-    def __init__(self, content: bytes):
-        magic, self.part, self.number, levels, documents, self.size = _HEADER.unpack_from(content)
+    It begins at byte ``at`` of ``content`` and ends before ``stop``.
+    """
+
+    def __init__(self, content: bytes, at: int = 0):
+        magic, self.part, self.number, levels, documents, self.size = _HEADER.unpack_from(content, at)
         if magic != MAGIC:
             raise ValueError("not a token segment")
-        at = _HEADER.size
+        at += _HEADER.size
         self.keys = np.frombuffer(content, "<i8", documents, at)
         self.ends = np.frombuffer(content, "<u8", documents, at + 8 * documents).astype(np.int64)
         at += 16 * documents
@@ -59,6 +63,7 @@ class Segment:
             ranks = np.frombuffer(content, "<u4", width // _RANK_BYTES + 1, at + 8 + count + width)
             self.levels.append((chunks, bits, ranks))
             at += 8 + count + width + 4 * len(ranks)
+        self.stop = at
 
     def token(self, place: int) -> int:
         """The id at ``place``, from one chunk of each level it has."""
@@ -82,3 +87,12 @@ class Segment:
             here[onward] |= values << 8
             values = here
         return values
+
+
+def segments(content: bytes) -> Iterator[Segment]:
+    """The segments of a file. One byte, a line end, follows each."""
+    at = 0
+    while at < len(content):
+        segment = Segment(content, at)
+        yield segment
+        at = segment.stop + 1

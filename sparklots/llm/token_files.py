@@ -1,7 +1,7 @@
 """Token ids of a corpus as binary files with direct access to every token.
 
 Documents are put in order by a range partitioning, tokenised where they land,
-and written in segments of about a million ids, one file each, by Spark's own
+and written in segments of about a million ids, several to a file, by Spark's own
 file writer: to any store Spark can write to, committed as a whole, and safe when
 a task is run twice. The layout of a segment is in ``token_codes``.
 """
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparklots.llm.tables import stored
-from sparklots.llm.token_codes import Segment, encode
+from sparklots.llm.token_codes import encode, segments
 from sparklots.llm.words import SPACED, WHITE_SPACE, Words, word_blocks
 
 SEGMENT_TOKENS = 1_000_000
+#: A file is read whole, so it stays at some 20 MB.
+SEGMENTS_PER_FILE = 8
 #: What stands for a missing key in the files.
 NO_KEY = -(2**63)
 #: Pieces of text whose ids a task keeps at hand, at most.
@@ -121,7 +123,7 @@ def write_tokens(
     )
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         keys, ids, ends, size = [], [], [], 0
 
@@ -143,15 +145,15 @@ def write_tokens(
         if keys:
             yield flush()
 
-    # The text writer puts out the bytes of its column as they are, here with
-    # one value, and so one segment, in each file.
+    # The text writer puts out the bytes of its column as they are, with a line
+    # end after each value, here a segment.
     (
         placed.repartitionByRange(*names, "text")
         .sortWithinPartitions(*names, "text")
         .select("key", "text")
-        .mapInArrow(segments, "content binary")
+        .mapInArrow(coded_segments, "content binary")
         .select(F.col("content").cast("string").alias("value"))
-        .write.option("maxRecordsPerFile", 1)
+        .write.option("maxRecordsPerFile", SEGMENTS_PER_FILE)
         .text(path)
     )
 
@@ -166,8 +168,7 @@ def read_documents(spark: SparkSession, path: str, key: str = "doc_id") -> DataF
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
-                segment = Segment(content.as_py())
+            for segment in chain.from_iterable(segments(c.as_py()) for c in batch.column("content")):
                 ids = memoryview(segment.tokens().astype("<u4").tobytes())
                 begins = np.concatenate([[0], segment.ends[:-1]]).astype(np.int64)
                 count = len(segment.keys)

@@ -9,7 +9,7 @@ from rows import SCHEMA, documents
 from tokenizers import Tokenizer
 
 from sparklots.llm.jobs import TOKENIZER, tokenizer_json
-from sparklots.llm.token_codes import Segment, encode
+from sparklots.llm.token_codes import Segment, encode, segments
 from sparklots.llm.token_files import WordEncoder, read_documents, write_tokens
 from sparklots.session import run_dir
 
@@ -28,6 +28,17 @@ def test_codes_of_nothing():
     assert len(segment.tokens()) == 0
 
 
+def test_a_file_holds_several_segments():
+    parts = [np.arange(size, dtype=np.uint32) for size in (0, 70_000, 5)]
+    content = b"".join(
+        encode(ids, np.array([7]), np.array([len(ids)]), 3, number) + b"\n" for number, ids in enumerate(parts)
+    )
+    found = list(segments(content))
+    assert [s.number for s in found] == [0, 1, 2]
+    assert all((s.tokens() == ids).all() for s, ids in zip(found, parts, strict=True))
+    assert found[1].token(66_000) == 66_000
+
+
 def test_files_hold_what_the_tokenizer_gives_for_whole_texts(spark):
     odd = ["it's a.'s b.'ll x,'d", "é.e\u0301 A.\u0301b", "<|endoftext|>a <|endoftext|>. x<|startoftext|>y", "n't.,;a!!b??'re"]
     rows = documents() + [(500 + i, text, "en", "web", 1) for i, text in enumerate(odd)] + [(None, "no key", "", "", 1)]
