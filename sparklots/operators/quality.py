@@ -40,7 +40,7 @@ def _orphans(child: DataFrame, relation: str, child_cols: list[str], parent: Dat
              parent_cols: list[str], missing: Column) -> DataFrame:
     keyed = child.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(child_cols)])
     keyed = keyed.filter(reduce(lambda a, b: a & b, [F.col(f"_k{i}").isNotNull() for i in range(len(child_cols))]))
-    parents = parent.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(parent_cols)]).distinct()
+    parents = parent.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(parent_cols)])
     lost = keyed.join(parents, [f"_k{i}" for i in range(len(child_cols))], "left_anti")
     return lost.groupBy(missing.alias("missing")).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
         F.lit(relation).alias("relation"), "missing", "row_count"

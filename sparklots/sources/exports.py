@@ -23,8 +23,6 @@ EXPORT_FIELDS = [
     "code", "company", "date", "side", "quantity", "unit_price", "trade_value",
     "brokerage_incl_gst", "gst", "contract_note", "total_value",
 ]
-# A comma outside double quotes: the lookahead sees an even number of quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -35,6 +33,20 @@ REASONS = [
 ]
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a CSV line, still quoted; a comma inside double quotes does not separate.
+
+    The line is cut at its quotes. Counted from the end, every other piece lies
+    outside them, and only commas there become line feeds, which no line contains.
+    The work grows with the length of the line, however many quotes it has.
+    """
+    pieces = F.transform(
+        F.reverse(F.split(line, '"')),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece),
+    )
+    return F.split(F.array_join(F.reverse(pieces), '"'), "\n")
+
+
 def unquote(field: Column) -> Column:
     """A CSV field without its enclosing double quotes, doubled quotes undone."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -57,7 +69,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     rows = (
         lines.dropDuplicates(["file_name", "line_no", "account_id", "line"])
         .filter((F.col("line_no") != 1) & (F.length("line") > 0))
-        .withColumn("_fields", F.split(F.col("line"), FIELD_SPLIT))
+        .withColumn("_fields", split_fields(F.col("line")))
     )
     field = {name: unquote(F.get(F.col("_fields"), i)) for i, name in enumerate(EXPORT_FIELDS)}
     rows = rows.select(
@@ -109,7 +121,12 @@ def classify_lines(parsed: DataFrame, stored_trades: DataFrame) -> DataFrame:
     than a window, so one note repeated a million times still aggregates
     map-side.
     """
-    stored = stored_trades.select("account_id", "contract_note").distinct().withColumn("_stored", F.lit(True))
+    note = ["account_id", "contract_note"]
+    # Only the waiting lines' notes matter; the rest of the store is dropped before anything is grouped.
+    stored = (
+        stored_trades.select(*note).join(parsed.select(*note), note, "left_semi")
+        .distinct().withColumn("_stored", F.lit(True))
+    )
     valid = parsed.filter(F.col("format_error").isNull())
     first = valid.groupBy("account_id", "contract_note").agg(
         F.min(F.struct("file_name", "line_no", "line")).alias("_first")
