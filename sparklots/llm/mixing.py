@@ -1,13 +1,15 @@
 """Interleaving of sources so that every stretch of the mix has the target weights.
 
-Each source's documents are laid end to end and cut into blocks of equal size.
+Each source's documents are laid end to end, as often as its weight asks for and
+without a gap between passes, and cut into blocks of equal size.
 Proportionate-fair (Pfair) scheduling gives the j-th block of a source with
 weight w a release time floor(j / w) and a deadline ceil((j + 1) / w), and one
 slot after the other goes to the released block with the earliest deadline. All
 deadlines can be met, so at any point each source is less than one block away
 from its share.
 
-Weights are rounded to parts of a period of slots. The schedule then repeats
+Weights are rounded to parts of a period of slots, and a source's blocks are made
+larger or smaller by what the rounding took or gave. The schedule then repeats
 itself period after period, so one period is worked out and every block's slot
 follows from it by arithmetic, in parallel and for any number of blocks.
 """
@@ -70,7 +72,10 @@ def mix_sources(
 
     The mix ends when every source has been used whole. No document is left
     out, and sources whose weight asks for more than they have start again: their
-    documents appear once in each epoch. Without ``weights`` a source weighs its
+    documents appear at most once in each epoch, and the last epoch ends where the
+    source has its share of the mix, to within a document. A source that weighs
+    less than one slot in a period does not make the mix longer than one slot
+    would. Without ``weights`` a source weighs its
     size to the power ``SMOOTHING``; a source that ``weights`` does not name
     weighs as little as the lightest named one. Documents without a source form
     one of their own. Columns slot, start and epoch are replaced.
@@ -87,27 +92,29 @@ def mix_sources(
         documents.sparkSession.createDataFrame(
             _schedule(sources, weights, block_size),
             f"_source {documents.schema[source].dataType.simpleString()}, "
-            "_blocks long, _epochs int, _slots array<int>, _period int, _end long",
+            "_total long, _quota long, _block_size double, _slots array<int>, _period int",
         )
     )
     placed = with_start(documents, source, [key, "_bytes"], "start", F.col("_bytes"))
-    block = F.expr(f"epoch * _blocks + start div {block_size}")
     return (
         placed.join(schedule, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)))
-        .withColumn("_block", block)
+        .withColumn("epoch", F.explode(F.expr("sequence(0, cast((_quota - 1) div _total as int))")))
+        .withColumn("_place", F.expr("epoch * _total + start"))
+        .where("_place < _quota")
+        .withColumn("_block", F.expr("floor(_place / _block_size)"))
         .withColumn("_share", F.size("_slots"))
         .withColumn(
             "slot",
             F.expr("_block div _share * _period + _slots[cast(_block % _share as int)]"),
         )
-        .where("slot < _end")
-        .drop("_bytes", "_source", "_blocks", "_epochs", "_slots", "_period", "_end", "_block", "_share")
+        .drop(
+            "_bytes", "_source", "_total", "_quota", "_block_size", "_slots", "_period", "_place", "_block", "_share"
+        )
     )
 
 
 def _schedule(sources: list, weights: dict | None, block_size: int) -> list[tuple]:
-    """One row per source: blocks, epochs, slots in a period, period and end of the mix."""
+    """One row per source: its bytes once and in the mix, bytes a block, slots in a period, period."""
     if not sources:
         return []
     if weights:
@@ -117,13 +124,10 @@ def _schedule(sources: list, weights: dict | None, block_size: int) -> list[tupl
         wanted = [row["bytes"] ** SMOOTHING for row in sources]
     period = max(PERIOD, 1 << (8 * len(sources)).bit_length())
     slots = period_slots(period_shares(wanted, period))
-    blocks = [-(-row["bytes"] // block_size) for row in sources]
-    end = 1 + max(
-        (count - 1) // len(own) * period + own[(count - 1) % len(own)]
-        for count, own in zip(blocks, slots, strict=True)
-    )
+    total = sum(wanted)
+    length = max(row["bytes"] / max(w / total, 1 / period) for row, w in zip(sources, wanted, strict=True))
     rows = []
-    for row, count, own in zip(sources, blocks, slots, strict=True):
-        used = end // period * len(own) + sum(slot < end % period for slot in own)
-        rows.append((row[0], count, max(1, -(-used // count)), own, period, end))
+    for row, w, own in zip(sources, wanted, slots, strict=True):
+        quota = max(row["bytes"], round(length * w / total))
+        rows.append((row[0], row["bytes"], quota, quota / length * period / len(own) * block_size, own, period))
     return rows

@@ -38,6 +38,26 @@ def test_mix_has_every_document_and_the_target_weights(spark):
         assert all(abs(done[s] - (slot + 1) * w) < 1.1 for s, w in weights.items())
 
 
+@pytest.mark.parametrize("small", [7, 64, 150])
+def test_repeated_source_that_fills_no_whole_block_has_its_weight_everywhere(spark, small):
+    rows = [(i, "x", "en", "small" if i < small else "large", 1) for i in range(6000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    mixed = mix_sources(table, size=F.lit(1), weights={"small": 0.5, "large": 0.5}, block_size=100)
+    assert {r.doc_id for r in mixed.select("doc_id").distinct().collect()} == set(range(6000))
+    done = Counter()
+    for row in mixed.groupBy("slot", "source").count().orderBy("slot").collect():
+        done[row.source] += row["count"]
+        assert abs(done["small"] - done["large"]) <= 100
+    assert done["small"] == done["large"] == 6000 - small
+
+
+def test_weight_below_one_slot_in_a_period_is_kept(spark):
+    rows = [(i, "x", "en", "tiny" if i < 2 else "large", 1) for i in range(50_000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    mixed = mix_sources(table, size=F.lit(1), weights={"tiny": 1e-9, "large": 1}, block_size=1)
+    assert mixed.count() == 50_000
+
+
 def test_takes_odd_rows_and_empty_tables(spark):
     table = spark.createDataFrame(documents() + documents()[:5], SCHEMA)
     mixed = mix_sources(table, block_size=500)
