@@ -3,16 +3,22 @@
 The training text is taken in shards of a few megabytes. In each, a suffix
 array orders the word suffixes that could begin a match, and every suffix of
 the benchmark's items is looked up in it by binary search. The benchmark goes to
-all tasks; the training text is read once and never shuffled.
+all tasks; the training text is read once and never shuffled. A large benchmark
+goes there as files of a few megabytes of text, and a task holds one at a time.
 """
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +27,8 @@ from sparklots.llm.words import ALPHANUMERIC, gram_hashes, word_blocks
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in so many was hit.
 ONE_HIT_IN = 20
-#: Benchmarks are small. A larger one has to be given in parts.
-MAX_BENCHMARK_BYTES = 64_000_000
+#: Benchmark text that is held at once; its suffixes take some twenty times as much memory.
+PART_BYTES = 8_000_000
 SHARD_BYTES = 2_000_000
 _TABLE = 1 << 22
 
@@ -104,6 +110,26 @@ def _bound(column, low, high, wanted, after: bool) -> np.ndarray:
     return low
 
 
+def _item_parts(items: DataFrame, size: int) -> Iterator[tuple[list[Suffixes], list[list[str]]]]:
+    """Suffixes and ids of the items (id, text), which have ``size`` bytes, a part at a time."""
+    ids, held = defaultdict(set), 0
+    for item, text in items.repartition(-(-size // PART_BYTES) or 1).toLocalIterator():
+        if ids and held + len(text) > PART_BYTES:
+            yield item_suffixes(list(ids)), [sorted(names) for names in ids.values()]
+            ids, held = defaultdict(set), 0
+        ids[text].add(item)
+        held += len(text)
+    yield item_suffixes(list(ids)), [sorted(names) for names in ids.values()]
+
+
+def _sent_as_file(context: SparkContext, part: tuple) -> str:
+    """Send ``part`` to all executors as a file; returns its name there."""
+    with tempfile.NamedTemporaryFile(prefix="benchmark-", delete=False) as file:
+        pickle.dump(part, file, pickle.HIGHEST_PROTOCOL)
+    context.addFile(file.name)
+    return Path(file.name).name
+
+
 def benchmark_overlap(text: Column, benchmark: DataFrame, item: str, item_text: str) -> Column:
     """What ``text`` shares with the items of ``benchmark``, as a struct.
 
@@ -116,22 +142,26 @@ def benchmark_overlap(text: Column, benchmark: DataFrame, item: str, item_text:
     """
     known = benchmark.where(F.col(item).isNotNull() & F.col(item_text).isNotNull())
     size = known.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; give it in parts of {MAX_BENCHMARK_BYTES}")
-    ids = defaultdict(set)
-    for row in known.select(F.col(item).cast("string"), item_text).collect():
-        ids[row[1]].add(row[0])
-    names = [sorted(ids[t]) for t in ids]
-    shared = benchmark.sparkSession.sparkContext.broadcast((item_suffixes(list(ids)), names))
+    parts = _item_parts(known.select(F.col(item).cast("string"), item_text), size)
+    context = benchmark.sparkSession.sparkContext
+    if size <= PART_BYTES:
+        shared, files = context.broadcast(next(parts)), []
+    else:
+        shared, files = None, [_sent_as_file(context, part) for part in parts]
+
+    def sent() -> Iterator[tuple[list[Suffixes], list[list[str]]]]:
+        if shared:
+            yield shared.value
+        for name in files:
+            yield pickle.loads(Path(SparkFiles.get(name)).read_bytes())
 
     @F.arrow_udf(
         "n_words bigint, n_hit bigint, items array<string>, longest_words bigint, longest_at bigint"
     )
     def overlap(texts: pa.Array) -> pa.Array:
-        tests, names = shared.value
         rows = []
         for block in word_blocks(texts, ALPHANUMERIC, fold_case=True, block_bytes=SHARD_BYTES):
-            rows += _block_overlap(block, tests, names)
+            rows += _block_overlap(block, sent())
         return pa.array(
             rows,
             pa.struct([
@@ -143,12 +173,12 @@ def benchmark_overlap(text: Column, benchmark: DataFrame, item: str, item_text:
     return overlap(text)
 
 
-def _block_overlap(block, tests: list[Suffixes], names: list[list[str]]) -> list[dict]:
+def _block_overlap(block, parts: Iterable[tuple[list[Suffixes], list[list[str]]]]) -> list[dict]:
     edges = np.zeros(len(block.hashes) + 1, np.int64)
     left, document = block.left, block.document
     items = defaultdict(set)
     longest = defaultdict(lambda: (0, 0))
-    for suffixes in tests:
+    for suffixes, names in ((suffixes, names) for tests, names in parts for suffixes in tests):
         length = suffixes.words.shape[1]
         place, test = suffix_matches(block.hashes, left, suffixes)
         np.add.at(edges, place, 1)

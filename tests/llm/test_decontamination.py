@@ -3,6 +3,7 @@ import re
 from pyspark.sql import functions as F
 from rows import SCHEMA, documents
 
+from sparklots.llm import decontamination
 from sparklots.llm.decontamination import benchmark_overlap, is_contaminated, remove_contaminated
 
 
@@ -43,6 +44,25 @@ def test_hits_equal_a_search_of_every_window(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, e in expected.items() if not e[3]}
 
 
+def test_benchmark_in_parts_gives_the_same_hits(spark, monkeypatch):
+    rows = documents()
+    # Items overlap in the documents and share ids and texts, whichever part they are in.
+    items = [(i % 25, " ".join((rows[i][1] or "").split()[j : j + 40])) for i in range(30) for j in (0, 25)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = spark.createDataFrame(rows, SCHEMA)
+
+    def found():
+        overlap = benchmark_overlap(F.col("text"), benchmark, "item_id", "text")
+        return {r.doc_id: r.o for r in table.select("doc_id", overlap.alias("o")).collect()}
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "PART_BYTES", 1000)
+    assert found() == whole
+    assert {i: (o.n_words, o.n_hit, o["items"]) for i, o in whole.items()} == {
+        i: brute_force(text, items)[:3] for i, text, *_ in rows
+    }
+
+
 def test_takes_empty_tables(spark):
     table = spark.createDataFrame(documents(), SCHEMA)
     none = spark.createDataFrame([], "item_id long, text string")
