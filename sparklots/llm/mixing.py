@@ -12,23 +12,32 @@ Weights are rounded to parts of a period of slots, and a source's blocks are mad
 larger or smaller by what the rounding took or gave. The schedule then repeats
 itself period after period, so one period is worked out and every block's slot
 follows from it by arithmetic, in parallel and for any number of blocks.
+
+Where there are too many sources for one schedule, hashed groups of them are
+scheduled first, and the slots of a group are dealt to its sources by the same
+rule. A source is then less than two blocks away from its share.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklots.llm.numbering import with_start
+from sparklots.llm.tables import stored
 
 PERIOD = 1 << 14
 BLOCK_BYTES = 64_000
 #: Default weights grow with a source's size to this power, so small sources gain.
 SMOOTHING = 0.7
-#: Sources that can have a weight of their own; what is sent to all tasks stays below 4 MB.
+#: Sources in one schedule that is sent to all tasks; it stays below 4 MB.
 MAX_SOURCES = 100_000
+#: Sources in a group, about, where there are more.
+GROUP_SOURCES = 10_000
 
 
 def period_shares(weights: list[float], period: int) -> list[int]:
@@ -82,52 +91,119 @@ def mix_sources(
     """
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1 if size is None else size
     documents = documents.drop("slot", "start", "epoch").withColumn("_bytes", size.cast("long"))
-    sources = (
-        documents.groupBy(source).agg(F.sum("_bytes").alias("bytes")).limit(MAX_SOURCES + 1).collect()
-    )
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; join the small ones before mixing")
-    sources.sort(key=lambda row: (row[0] is not None, row[0]))
-    schedule = F.broadcast(
-        documents.sparkSession.createDataFrame(
-            _schedule(sources, weights, block_size),
-            f"_source {documents.schema[source].dataType.simpleString()}, "
-            "_total long, _quota long, _block_size double, _slots array<int>, _period int",
+    sources = documents.groupBy(F.col(source).alias("_source")).agg(F.sum("_bytes").alias("_total"))
+    known = sources.limit(MAX_SOURCES + 1).collect()
+    if len(known) > MAX_SOURCES:
+        schedule, groups = _grouped_schedule(sources, weights, block_size)
+    else:
+        kind = documents.schema[source].dataType.simpleString()
+        schedule = F.broadcast(
+            documents.sparkSession.createDataFrame(
+                _schedule(known, weights, block_size), f"_source {kind}, _total long, _quota long, {_PLACES}"
+            )
         )
-    )
+        groups = None
     placed = with_start(documents, source, [key, "_bytes"], "start", F.col("_bytes"))
-    return (
+    mixed = (
         placed.join(schedule, F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("epoch", F.explode(F.expr("sequence(0, cast((_quota - 1) div _total as int))")))
         .withColumn("_place", F.expr("epoch * _total + start"))
         .where("_place < _quota")
         .withColumn("_block", F.expr("floor(_place / _block_size)"))
-        .withColumn("_share", F.size("_slots"))
-        .withColumn(
-            "slot",
-            F.expr("_block div _share * _period + _slots[cast(_block % _share as int)]"),
-        )
-        .drop(
-            "_bytes", "_source", "_total", "_quota", "_block_size", "_slots", "_period", "_place", "_block", "_share"
+        .withColumn("slot", _slot("_block", "_slots", "_period"))
+    )
+    if groups is not None:
+        mixed = mixed.join(F.broadcast(groups), "_group").withColumn(
+            "slot", _slot("slot", "_group_slots", "_group_period")
         )
+    return mixed.drop(
+        "_bytes", "_source", "_total", "_quota", "_block_size", "_slots", "_period", "_place", "_block",
+        "_group", "_group_slots", "_group_period",
     )
 
 
+_PLACES = "_block_size double, _slots array<int>, _period long"
+
+
+def _slot(block: str, slots: str, period: str) -> Column:
+    """The slot of a block, from the slots in one period."""
+    return F.expr(f"{block} div size({slots}) * {period} + {slots}[cast({block} % size({slots}) as int)]")
+
+
+def _period(count: int) -> int:
+    return max(PERIOD, 1 << (8 * count).bit_length())
+
+
+def _places(quotas: list[int], block_size: float) -> list[tuple[float, list[int], int]]:
+    """Bytes a block, slots in a period and the period, for sources with ``quotas`` bytes in the mix."""
+    period, total = _period(len(quotas)), sum(quotas)
+    slots = period_slots(period_shares(quotas, period))
+    return [
+        (quota / total * period / len(own) * block_size, own, period)
+        for quota, own in zip(quotas, slots, strict=True)
+    ]
+
+
 def _schedule(sources: list, weights: dict | None, block_size: int) -> list[tuple]:
-    """One row per source: its bytes once and in the mix, bytes a block, slots in a period, period."""
+    """One row per source: its bytes once and in the mix, and its places."""
     if not sources:
         return []
+    sources = sorted(sources, key=lambda row: (row[0] is not None, row[0]))
     if weights:
         lightest = min(weights.values())
-        wanted = [weights.get(row[0], lightest) for row in sources]
+        wanted = [weights.get(name, lightest) for name, _ in sources]
     else:
-        wanted = [row["bytes"] ** SMOOTHING for row in sources]
-    period = max(PERIOD, 1 << (8 * len(sources)).bit_length())
-    slots = period_slots(period_shares(wanted, period))
-    total = sum(wanted)
-    length = max(row["bytes"] / max(w / total, 1 / period) for row, w in zip(sources, wanted, strict=True))
-    rows = []
-    for row, w, own in zip(sources, wanted, slots, strict=True):
-        quota = max(row["bytes"], round(length * w / total))
-        rows.append((row[0], row["bytes"], quota, quota / length * period / len(own) * block_size, own, period))
-    return rows
+        wanted = [size**SMOOTHING for _, size in sources]
+    total, least = sum(wanted), 1 / _period(len(sources))
+    length = max(size / max(w / total, least) for (_, size), w in zip(sources, wanted, strict=True))
+    quotas = [max(size, round(length * w / total)) for (_, size), w in zip(sources, wanted, strict=True)]
+    return [
+        (*row, quota, *places)
+        for row, quota, places in zip(sources, quotas, _places(quotas, block_size), strict=True)
+    ]
+
+
+def _grouped_schedule(
+    sources: DataFrame, weights: dict | None, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The schedule of each source within its group, and that of the groups."""
+    spark, kind = sources.sparkSession, sources.schema["_source"].dataType.simpleString()
+    if weights:
+        named = spark.createDataFrame(
+            [(name, float(w)) for name, w in weights.items()], f"_name {kind}, _weight double"
+        )
+        sources = sources.join(
+            F.broadcast(named), F.col("_source").eqNullSafe(F.col("_name")), "left"
+        ).drop("_name").fillna(float(min(weights.values())), "_weight")
+    else:
+        sources = sources.withColumn("_weight", F.pow("_total", F.lit(SMOOTHING)))
+    sources = stored(sources, "mix_sources")
+    count, total = sources.agg(F.count("*"), F.sum("_weight")).first()
+    share = F.col("_weight") / total
+    length = sources.agg(F.max(F.col("_total") / F.greatest(share, F.lit(1 / _period(count))))).first()[0]
+    grouped = sources.select(
+        "_source", "_total",
+        F.greatest("_total", F.round(share * length).cast("long")).alias("_quota"),
+        F.pmod(F.xxhash64("_source"), F.lit(math.ceil(count / GROUP_SOURCES))).alias("_group"),
+    )
+    groups = sorted(grouped.groupBy("_group").agg(F.sum("_quota")).collect())
+    places = _places([quota for _, quota in groups], block_size)
+    block_sizes = {group: size for (group, _), (size, _, _) in zip(groups, places, strict=True)}
+
+    def within(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_source")
+        rows = _places(table["_quota"].to_pylist(), block_sizes[table["_group"][0].as_py()])
+        kinds = {"_block_size": pa.float64(), "_slots": pa.list_(pa.int32()), "_period": pa.int64()}
+        for (name, type_), values in zip(kinds.items(), zip(*rows, strict=True), strict=True):
+            table = table.append_column(name, pa.array(values, type_))
+        return table
+
+    return (
+        grouped.groupBy("_group").applyInArrow(
+            within, f"_source {kind}, _total long, _quota long, _group long, {_PLACES}"
+        ),
+        spark.createDataFrame(
+            [(group, own, period) for (group, _), (_, own, period) in zip(groups, places, strict=True)],
+            "_group long, _group_slots array<int>, _group_period long",
+        ),
+    )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import SCHEMA, documents
 
+from sparklots.llm import mixing
 from sparklots.llm.mixing import mix_sources, period_shares, period_slots
 
 
@@ -58,6 +59,26 @@ def test_weight_below_one_slot_in_a_period_is_kept(spark):
     assert mixed.count() == 50_000
 
 
+@pytest.mark.parametrize("weights", [None, {"s1": 3, None: 2, "s2": 1}])
+def test_more_sources_than_one_schedule_holds(spark, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 20)
+    monkeypatch.setattr(mixing, "GROUP_SOURCES", 8)
+    names = [None, *(f"s{i}" for i in range(1, 40))]
+    rows = [(i, "x", "en", names[min(i % 97, i % 40)], 1) for i in range(8000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    mixed = mix_sources(table, size=F.lit(1), weights=weights, block_size=10)
+    assert {r.doc_id for r in mixed.select("doc_id").distinct().collect()} == set(range(8000))
+    blocks = mixed.groupBy("slot", "source").count().orderBy("slot").collect()
+    assert len({b.slot for b in blocks}) == len(blocks)
+    sizes = Counter(row[3] for row in rows)
+    wanted = {s: weights.get(s, 1) if weights else n**0.7 for s, n in sizes.items()}
+    total, done, all_done = sum(wanted.values()), Counter(), 0
+    for block in blocks:
+        done[block.source] += block["count"]
+        all_done += block["count"]
+        assert all(abs(done[s] - all_done * w / total) < 25 for s, w in wanted.items())
+
+
 def test_takes_odd_rows_and_empty_tables(spark):
     table = spark.createDataFrame(documents() + documents()[:5], SCHEMA)
     mixed = mix_sources(table, block_size=500)
