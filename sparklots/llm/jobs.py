@@ -8,16 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklots.llm.clustering import cluster_vectors
 from sparklots.llm.decontamination import benchmark_overlap, is_contaminated
 from sparklots.llm.exact_dedup import mark_copies
 from sparklots.llm.mixing import mix_sources
 from sparklots.llm.ngram_join import similar_documents
 from sparklots.llm.quality import KEEP_FROM, with_quality
+from sparklots.llm.quality_rules import with_rules
 from sparklots.llm.sharding import assign_shards
 from sparklots.llm.substring_dedup import remove_repeated_passages
 from sparklots.llm.token_files import read_documents, write_tokens
 from sparklots.llm.toxicity import with_toxicity
 from sparklots.llm.url_filter import judge_urls
+from sparklots.llm.vector_codes import compress_vectors
 from sparklots.session import run_dir
 from sparklots.sources.tables import read_table
 
@@ -133,3 +136,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codebook entries, and how far off that is."""
+    codes = compress_vectors(read_table(spark, root, "embeddings"))
+    return codes.withColumnRenamed("group_error", "label_error")
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts behind the quality rules for every document, and whether it is kept."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return with_rules(documents, read_table(spark, root, "labels"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return cluster_vectors(read_table(spark, root, "embeddings"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 BLOCK_BYTES = 1_000_000
 SLICE_BYTES = 12_000_000
 _PIECE = 1 << 18
+#: The polynomial hash is safe for words of up to so many bytes; longer ones get a digest.
+_LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20120701).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED = _VALUES.copy()
@@ -112,10 +115,12 @@ def _split(row, data, offsets, word_bytes, values, breaks) -> Words:
     opens[offsets[:-1][filled]] = inside[offsets[:-1][filled]]
     closes[offsets[1:][filled] - 1] = inside[offsets[1:][filled] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(
-        row, data, offsets, starts, ends, np.searchsorted(starts, offsets),
-        run_hashes(values[data], starts, ends),
-    )
+    hashes = run_hashes(values[data], starts, ends)
+    for word in np.flatnonzero(ends - starts > _LONG_WORD):
+        letters = data[starts[word] : ends[word]].tobytes()
+        folded = letters.lower() if values is _FOLDED else letters
+        hashes[word] = int.from_bytes(blake2b(folded, digest_size=8).digest(), "little")
+    return Words(row, data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
