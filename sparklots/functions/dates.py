@@ -7,6 +7,7 @@ code generation and can be pushed down to Parquet scans where Spark allows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,3 +65,41 @@ def parse_day_first(text: Column, formats=DAY_FIRST_FORMATS) -> Column:
     shape = text.rlike(r"^[0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{4}$")
     parsed = F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
     return F.when(shape, parsed)
+
+
+MONTHS = [
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+]
+# What a format letter stands for in a written date. Spark's own patterns take no
+# month in capitals and put every two-digit year after 1999.
+_WRITTEN = {
+    "d": "([0-9]{1,2})", "dd": "([0-9]{1,2})", "M": "([0-9]{1,2})", "MM": "([0-9]{1,2})",
+    "MMM": "([A-Za-z]{3})", "MMMM": "([A-Za-z]+)", "yy": "([0-9]{2})", "yyyy": "([0-9]{4})",
+}
+
+
+def parse_date(text: Column, date_format: str) -> Column:
+    """The date written in ``date_format``; NULL for other text and for impossible days.
+
+    The format names day (``d``), month (``M`` for a number, ``MMM`` for a short
+    and ``MMMM`` for a full English name, in any case) and year (``yyyy`` or
+    ``yy``) once each, in any order, with any other characters between them. Day
+    and month may have one digit or two. Two-digit years from 69 are in the 1900s,
+    others in the 2000s.
+    """
+    parts = re.findall(r"d+|M+|y+|[^dMy]+", date_format)
+    fields = [part for part in parts if part[0] in "dMy"]
+    if sorted(part[0] for part in fields) != ["M", "d", "y"] or any(part not in _WRITTEN for part in fields):
+        raise ValueError(f"not a format with one day, month and year: {date_format!r}")
+    pattern = "^" + "".join(_WRITTEN.get(part) or re.sub(r"([^\w\s])", r"\\\1", part) for part in parts) + "$"
+    found = {part[0]: F.regexp_extract(text, pattern, i + 1) for i, part in enumerate(fields)}
+    forms = {part[0]: part for part in fields}
+    month, year = found["M"], found["y"]
+    if len(forms["M"]) > 2:
+        names = [name[:3] if forms["M"] == "MMM" else name for name in MONTHS]
+        month = F.array_position(F.array(*[F.lit(name) for name in names]), F.lower(month)).cast("string")
+    if forms["y"] == "yy":
+        year = F.concat(F.when(year >= "69", "19").otherwise("20"), year)
+    written = F.concat_ws("-", year, month, found["d"])
+    return F.when(text.rlike(pattern), F.try_to_date(written, "yyyy-M-d"))

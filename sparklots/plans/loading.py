@@ -92,7 +92,8 @@ def load_exports(spark: SparkSession, lines: DataFrame, trades: DataFrame, audit
     loaded = spark.read.schema(TRADES).parquet(f"{store.folder('trades')}/{batch}")
     known = securities.select("code").unionByName(store.read("securities", SECURITIES).select("code"))
     commit_folder(spark, new_securities(loaded, known, load_date), f"{store.folder('securities')}/{batch}")
-    commit_folder(spark, exports.file_audit(classified, file_ids, load_date), f"{store.folder('load_audit')}/{batch}")
+    audits = exports.file_audit(classified, file_ids, load_date).withColumn("loaded_at", F.current_timestamp())
+    commit_folder(spark, audits, f"{store.folder('load_audit')}/{batch}")
     return loaded
 
 

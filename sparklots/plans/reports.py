@@ -33,6 +33,7 @@ from sparklots.plans.common import (
     table,
 )
 from sparklots.rules import DEFAULT_RULES, STRICT_RULES, Rules
+from sparklots.schemas import ALLOCATION_COLUMNS
 from sparklots.session import run_dir
 
 
@@ -71,7 +72,7 @@ def annual_grand_total_report(spark: SparkSession, root: str, year: int = REPORT
     """Yearly report plus one grand-total line per account, exported as CSV."""
     output = run_dir(spark, "annual_grand_total_report") + "/report"
     profit_loss_report_for(spark, root, year, DEFAULT_RULES, True, output)
-    return read_report_csv(spark, output)
+    return with_grand_total_types(read_report_csv(spark, output))
 
 
 def profit_loss_report_strict_rules(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -81,19 +82,28 @@ def profit_loss_report_strict_rules(spark: SparkSession, root: str, year: int =
 
 def ledger_profit_loss_report(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     """Yearly report whose lot lines come from the stored ledger instead of rematching."""
-    rules = DEFAULT_RULES
-    trades = matchable_trades(current(spark, root))
+    report = ledger_report(current(spark, root), table(spark, root, "lot_ledger"), year)
+    out = run_dir(spark, "ledger_profit_loss_report") + "/report"
+    write_csv_by_account(report, out)
+    return read_report_csv(spark, out)
+
+
+def ledger_report(trades: DataFrame, ledger: DataFrame, year: int, rules: Rules = DEFAULT_RULES,
+                  with_grand_total: bool = False) -> DataFrame:
+    """The report of ``year`` from current trades and the links of a stored ledger."""
+    trades = matchable_trades(trades)
     sale_rows = sale_lines(trades, year, rules)
     reported = sale_rows.select("account_id", "sell_note")
-    links = clean_ledger(table(spark, root, "lot_ledger")).select(
-        "account_id", "code", "quantity", "buy_note", "sell_note", "sell_date", "sell_price", "tax_year"
-    )
+    links = clean_ledger(ledger).select(*ALLOCATION_COLUMNS)
     links = links.join(reported, ["account_id", "sell_note"], "left_semi")
     details = lot_details_from_links(links, buys(trades))
     lines = profit_loss_lines(sale_rows, lot_lines(price_allocations(details, rules), None, rules))
-    out = run_dir(spark, "ledger_profit_loss_report") + "/report"
-    write_csv_by_account(profit_loss_report(lines), out)
-    return read_report_csv(spark, out)
+    return profit_loss_report(lines, with_grand_total)
+
+
+def with_grand_total_types(report: DataFrame) -> DataFrame:
+    """A report with grand-total lines keeps gains and their totals to five places."""
+    return report.withColumn("total_gain", F.col("total_gain").cast("decimal(38,5)"))
 
 
 REPORT_CSV_DDL = (

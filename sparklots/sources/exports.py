@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparklots.functions.dates import parse_day_first
+from sparklots.functions.dates import parse_date, parse_day_first
 
 EXPORT_FIELDS = [
     "code", "company", "date", "side", "quantity", "unit_price", "trade_value",
@@ -58,9 +58,12 @@ def _number(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(dtype))
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """Typed fields and the first failing format check of every data line.
 
+    Dates are day-first unless ``date_format`` names another form (see
+    :func:`~sparklots.functions.dates.parse_date`).
+
     Keeps ``file_name, line_no, account_id, line``; drops line 1 of each file
     (the header) and empty lines; identical repeated lines count once.
     Adds the typed trade columns and ``format_error`` (NULL when the line is
@@ -77,7 +80,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         F.size("_fields").alias("_n"),
         *[field[name].alias(f"_{name}") for name in EXPORT_FIELDS],
     )
-    trade_date = parse_day_first(F.col("_date"))
+    trade_date = parse_date(F.col("_date"), date_format) if date_format else parse_day_first(F.col("_date"))
     quantity = F.when(F.col("_quantity").rlike(WHOLE_NUMBER), F.col("_quantity").try_cast("long"))
     typed = rows.select(
         "file_name", "line_no", "account_id", "line", "_n", "_code", "_side",
@@ -239,7 +242,7 @@ def number_files(lines: DataFrame, base_load_id: int) -> DataFrame:
     return df.withColumn("load_id", (F.lit(base_load_id) + F.col("file_index")).cast("long"))
 
 
-def read_line_files(spark, paths, account_id: int) -> DataFrame:
+def read_line_files(spark, paths, account_id: int, report_unreadable: bool = False) -> DataFrame:
     """Text files as ``file_name, line_no, account_id, line`` rows, one per line.
 
     Each file is read whole (broker exports and statements are small files) and
@@ -247,11 +250,13 @@ def read_line_files(spark, paths, account_id: int) -> DataFrame:
     file and not the order in which Spark happens to read its splits. CRLF and
     a missing final newline are both accepted; the empty piece after a final
     newline is not a line.
+
+    A file that cannot be read ends the job, unless ``report_unreadable`` is set:
+    then it has one row without line number and line, and the others are read.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("value"),
-    )
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name")
+    reader = spark.read.option("ignoreCorruptFiles", report_unreadable)
+    files = reader.text(paths, wholetext=True).select(name, F.col("value"))
     pieces = files.select(
         "file_name",
         F.posexplode(F.split(F.regexp_replace("value", r"\r\n?", "\n"), "\n")).alias("_pos", "line"),
@@ -259,12 +264,15 @@ def read_line_files(spark, paths, account_id: int) -> DataFrame:
         F.col("value").endswith("\n").alias("_trailing"),
     )
     kept = pieces.filter(~(F.col("_trailing") & (F.col("_pos") == F.col("_n") - 1)))
-    return kept.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.lit(account_id).cast("long").alias("account_id"),
-        "line",
-    )
+    lines = kept.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    if report_unreadable:
+        # Without its content, a binary file is only listed and not opened.
+        listed = spark.read.format("binaryFile").load(paths).select(name)
+        unread = listed.join(files.select("file_name"), ["file_name"], "left_anti")
+        lines = lines.unionByName(unread.select(
+            "file_name", F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("line")
+        ))
+    return lines.select("file_name", "line_no", F.lit(account_id).cast("long").alias("account_id"), "line")
 
 
 def read_securities_listing(spark, path: str) -> DataFrame:

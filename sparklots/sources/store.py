@@ -115,11 +115,22 @@ def commit_folder(spark: SparkSession, df: DataFrame, target: str) -> bool:
     parent = target.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     df.write.mode("error").parquet(staging)
-    jvm = spark.sparkContext._jvm
+    return publish_folder(spark, staging, target)
+
+
+def publish_folder(spark: SparkSession, staging: str, target: str) -> bool:
+    """Rename ``staging`` to ``target``; False if ``target`` exists already."""
+    fs, hpath = _fs(spark, target)
     fs.mkdirs(hpath.getParent())
     if fs.exists(hpath):
         return False
-    return bool(fs.rename(jvm.org.apache.hadoop.fs.Path(staging), hpath))
+    return bool(fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging), hpath))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
 
 
 def _write_manifest(spark: SparkSession, path: str, entries: dict[str, str]) -> None:
