@@ -228,18 +228,23 @@ def _from_sweep(raw: DataFrame) -> DataFrame:
     )
 
 
-def sweep(rows: DataFrame, rules: Rules = DEFAULT_RULES, emit_sales: bool = False) -> DataFrame:
-    """Run the HIFO sweep over prepared rows (see :func:`sweep_input`)."""
+def in_visiting_order(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Prepared rows with each key in one partition, in the order in which a sweep visits them."""
     # On one day, buys come before sales when a same-day purchase may supply a sale.
     side_rank = F.when(F.col("is_buy"), 0 if rules.same_day else 1).otherwise(
         1 if rules.same_day else 0
     )
-    ordered = (
+    return (
         rows.repartition(*KEY)
         .withColumn("side_rank", side_rank)
         .sortWithinPartitions(*KEY, "day", "side_rank", "price_u", "contract_note")
         .select(*_SWEEP_INPUT)
     )
+
+
+def sweep(rows: DataFrame, rules: Rules = DEFAULT_RULES, emit_sales: bool = False) -> DataFrame:
+    """Run the HIFO sweep over prepared rows (see :func:`sweep_input`)."""
+    ordered = in_visiting_order(rows, rules)
     return _from_sweep(ordered.mapInArrow(lambda batches: _hifo_sweep(batches, emit_sales), _SWEEP_DDL))
 
 
@@ -422,6 +427,7 @@ def match_lots_by_sale_price(current: DataFrame, year: int,
 __all__ = [
     "DETAIL_COLUMNS",
     "KEY",
+    "in_visiting_order",
     "match_lot_details",
     "match_lot_details_by_sale_price",
     "match_lots",

@@ -94,8 +94,15 @@ def stored_match(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
     kind and tax year. Reports and yearly totals then read the tax years they
     need from this store instead of deduplicating the trade store again.
     """
+    return store_match(current(spark, root), rules, job)
+
+
+def store_match(trades: DataFrame, rules: Rules = DEFAULT_RULES,
+                job: str = "match_lots") -> tuple[DataFrame, DataFrame]:
+    """:func:`stored_match` of the given current trades."""
+    spark = trades.sparkSession
     path = run_dir(spark, job) + "/allocations"
-    rows = match_with_sales(current(spark, root), rules)
+    rows = match_with_sales(trades, rules)
     replace_table(rows, path, partition_by=["row_kind", "tax_year"])
     stored = read_store(spark, path, _MATCH_DDL)
     details = stored.filter(F.col("row_kind") == LOT_ROW).select(*DETAIL_COLUMNS)
