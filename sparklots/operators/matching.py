@@ -16,7 +16,9 @@ streaming sweep with ``mapInArrow``:
 * money crosses into Python as unscaled integers and all arithmetic on it
   stays in Spark;
 * each allocation carries its lot's date, price, quantity and fees, so pricing
-  needs no join back to the purchases.
+  needs no join back to the purchases;
+* a key with very many trades is cut into bands of lots by price, which are
+  matched in tasks of their own (see ``price_bands``).
 
 ``match_lots_by_sale_price`` is the single-year variant that visits a year's
 sales dearest first; it buffers one key's lots and finds the best eligible lot
@@ -35,13 +37,14 @@ from pyspark.sql import functions as F
 from sparklots.functions.dates import report_window, tax_year
 from sparklots.functions.money import FEE_SCALE, PRICE_SCALE, from_unscaled, to_unscaled
 from sparklots.operators.current import BUY, SELL
+from sparklots.operators.price_bands import MOST_TRADES, split_heavy_keys
 from sparklots.rules import DEFAULT_RULES, Rules
 
 KEY = ["account_id", "code"]
 
 _SWEEP_INPUT = [
     "account_id", "code", "is_buy", "day", "price_u", "contract_note",
-    "quantity", "opening", "fee_u", "gst_u", "trade_id",
+    "quantity", "opening", "fee_u", "gst_u", "trade_id", "band",
 ]
 
 _SWEEP_OUTPUT = pa.schema([
@@ -106,6 +109,7 @@ def sweep_input(trades: DataFrame, opening: DataFrame | None = None) -> DataFram
         to_unscaled(F.col("brokerage_incl_gst"), FEE_SCALE).alias("fee_u"),
         to_unscaled(F.col("gst"), FEE_SCALE).alias("gst_u"),
         "trade_id",
+        F.lit(0).alias("band"),
     )
     if opening is None:
         rows = rows.withColumn("opening", F.col("quantity"))
@@ -129,6 +133,7 @@ def _hifo_sweep(batches: Iterator[pa.RecordBatch], emit_sales: bool = False) ->
 
     With ``emit_sales`` each sale also yields one summary row (its quantity, the
     shares matched and its fees), so reports need not read the trades again.
+    Keys cut into bands have a band above 0 and no summary rows here.
     """
     key = None
     heap: list[list] = []
@@ -144,9 +149,10 @@ def _hifo_sweep(batches: Iterator[pa.RecordBatch], emit_sales: bool = False) ->
         fee = batch.column("fee_u").to_pylist()
         gst = batch.column("gst_u").to_pylist()
         tid = batch.column("trade_id").to_pylist()
+        band = batch.column("band").to_pylist()
         out = {name: [] for name in _SWEEP_OUTPUT.names}
         for i in range(batch.num_rows):
-            k = (acct[i], code[i])
+            k = (acct[i], code[i], band[i])
             if k != key:
                 key = k
                 heap = []
@@ -188,7 +194,7 @@ def _hifo_sweep(batches: Iterator[pa.RecordBatch], emit_sales: bool = False) ->
                     heapq.heappop(heap)
             for lot in skipped:
                 heapq.heappush(heap, lot)
-            if emit_sales:
+            if emit_sales and not band[i]:
                 for name, value in (
                     ("account_id", acct[i]), ("code", code[i]), ("quantity", qty[i]), ("buy_note", None),
                     ("sell_note", note[i]), ("sell_day", day[i]), ("sell_price_u", price[i]),
@@ -235,39 +241,57 @@ def in_visiting_order(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         1 if rules.same_day else 0
     )
     return (
-        rows.repartition(*KEY)
+        rows.repartition(*KEY, "band")
         .withColumn("side_rank", side_rank)
-        .sortWithinPartitions(*KEY, "day", "side_rank", "price_u", "contract_note")
+        .sortWithinPartitions(*KEY, "band", "day", "side_rank", "price_u", "contract_note")
         .select(*_SWEEP_INPUT)
     )
 
 
-def sweep(rows: DataFrame, rules: Rules = DEFAULT_RULES, emit_sales: bool = False) -> DataFrame:
-    """Run the HIFO sweep over prepared rows (see :func:`sweep_input`)."""
+def sweep(rows: DataFrame, rules: Rules = DEFAULT_RULES, emit_sales: bool = False,
+          heavy: DataFrame | None = None, most_trades: int = MOST_TRADES) -> DataFrame:
+    """Run the HIFO sweep over prepared rows (see :func:`sweep_input`).
+
+    Keys in ``heavy`` are matched in bands of about ``most_trades`` lots, each in a
+    task of its own.
+    """
+    sales = None
+    if heavy is not None:
+        rows, sales = split_heavy_keys(rows, heavy, rules.same_day, most_trades)
     ordered = in_visiting_order(rows, rules)
-    return _from_sweep(ordered.mapInArrow(lambda batches: _hifo_sweep(batches, emit_sales), _SWEEP_DDL))
+    swept = ordered.mapInArrow(lambda batches: _hifo_sweep(batches, emit_sales), _SWEEP_DDL)
+    if emit_sales and sales is not None:
+        summaries = sales.select(
+            *KEY, "quantity", F.col("contract_note").alias("sell_note"), F.col("day").alias("sell_day"),
+            F.col("price_u").alias("sell_price_u"), F.col("trade_id").alias("sell_trade_id"),
+            F.lit(SALE_ROW).cast("tinyint").alias("row_kind"), "matched", F.col("fee_u").alias("sale_fee_u"),
+            F.col("gst_u").alias("sale_gst_u"),
+        )
+        swept = swept.unionByName(summaries, allowMissingColumns=True)
+    return _from_sweep(swept)
 
 
 def match_lot_details(current: DataFrame, rules: Rules = DEFAULT_RULES,
-                      opening: DataFrame | None = None) -> DataFrame:
+                      opening: DataFrame | None = None, heavy: DataFrame | None = None) -> DataFrame:
     """HIFO allocations of all sales of ``current`` trades, with lot details.
 
     Columns: :data:`DETAIL_COLUMNS`. ``current`` must hold one row per
     ``(account_id, contract_note)``.
     """
-    return sweep(sweep_input(current, opening), rules).select(*DETAIL_COLUMNS)
+    return sweep(sweep_input(current, opening), rules, heavy=heavy).select(*DETAIL_COLUMNS)
 
 
-def match_with_sales(current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def match_with_sales(current: DataFrame, rules: Rules = DEFAULT_RULES, heavy: DataFrame | None = None,
+                     most_trades: int = MOST_TRADES) -> DataFrame:
     """All-history allocations and one summary row per sale, told apart by ``row_kind``."""
-    return sweep(sweep_input(current), rules, emit_sales=True)
+    return sweep(sweep_input(current), rules, emit_sales=True, heavy=heavy, most_trades=most_trades)
 
 
-def match_lots(current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def match_lots(current: DataFrame, rules: Rules = DEFAULT_RULES, heavy: DataFrame | None = None) -> DataFrame:
     """HIFO allocations in the stored allocation columns."""
     from sparklots.schemas import ALLOCATION_COLUMNS
 
-    return match_lot_details(current, rules).select(*ALLOCATION_COLUMNS)
+    return match_lot_details(current, rules, heavy=heavy).select(*ALLOCATION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

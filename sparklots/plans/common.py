@@ -21,6 +21,7 @@ from sparklots.operators.matching import (
     match_lot_details_by_sale_price,
     match_with_sales,
 )
+from sparklots.operators.price_bands import heavy_keys
 from sparklots.operators.pricing import price_allocations
 from sparklots.rules import DEFAULT_RULES, Rules
 from sparklots.session import run_dir
@@ -94,15 +95,15 @@ def stored_match(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
     kind and tax year. Reports and yearly totals then read the tax years they
     need from this store instead of deduplicating the trade store again.
     """
-    return store_match(current(spark, root), rules, job)
+    return store_match(current(spark, root), rules, job, heavy_keys(table(spark, root, "trades")))
 
 
-def store_match(trades: DataFrame, rules: Rules = DEFAULT_RULES,
-                job: str = "match_lots") -> tuple[DataFrame, DataFrame]:
-    """:func:`stored_match` of the given current trades."""
+def store_match(trades: DataFrame, rules: Rules = DEFAULT_RULES, job: str = "match_lots",
+                heavy: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`stored_match` of the given current trades; ``heavy`` keys are matched in price bands."""
     spark = trades.sparkSession
     path = run_dir(spark, job) + "/allocations"
-    rows = match_with_sales(trades, rules)
+    rows = match_with_sales(trades, rules, heavy)
     replace_table(rows, path, partition_by=["row_kind", "tax_year"])
     stored = read_store(spark, path, _MATCH_DDL)
     details = stored.filter(F.col("row_kind") == LOT_ROW).select(*DETAIL_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparklots.functions.dates import report_window
 from sparklots.operators.current import current_trades
+from sparklots.operators.price_bands import heavy_keys
 from sparklots.operators.reports import write_csv_by_account
 from sparklots.plans.common import INCREMENTAL_YEAR, LOAD_DATE, table
 from sparklots.plans.ledger_runs import append_run, year_links
@@ -52,7 +53,8 @@ def extend_store(store: RunStore, lines: DataFrame, year: int, load_date) -> Dat
 
     last_day = report_window(year, DEFAULT_RULES)[1]
     run_id = (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
-    append_run(year_links(current, ledger, year, last_day=last_day), f"{run}/lot_ledger", run_id)
+    links = year_links(current, ledger, year, last_day=last_day, heavy=heavy_keys(current))
+    append_run(links, f"{run}/lot_ledger", run_id)
     linked = not spark.read.schema(LOT_LEDGER).parquet(f"{run}/lot_ledger").isEmpty()
     if linked or not loads.audits().isEmpty():
         store.publish(run)

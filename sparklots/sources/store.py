@@ -100,9 +100,11 @@ def read_store(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.parquet(version)
 
 
-def commit_folder(spark: SparkSession, df: DataFrame, target: str) -> bool:
+def commit_folder(spark: SparkSession, df: DataFrame, target: str, keep_empty: bool = True) -> bool:
     """Write ``df`` to ``target`` all at once, unless ``target`` already exists.
 
+    With ``keep_empty=False`` a table without rows is not stored.
+
     The rows go to a fresh staging folder beside the target first (its name
     starts with ``_``, so readers skip it) and the folder is then renamed into
     place. A restarted job finds the target committed and writes nothing; a
@@ -115,6 +117,9 @@ def commit_folder(spark: SparkSession, df: DataFrame, target: str) -> bool:
     parent = target.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     df.write.mode("error").parquet(staging)
+    if not keep_empty and spark.read.schema(df.schema).parquet(staging).isEmpty():
+        delete_folder(spark, staging)
+        return False
     return publish_folder(spark, staging, target)
 
 

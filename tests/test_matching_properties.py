@@ -12,7 +12,8 @@ from collections import defaultdict
 import pytest
 
 from fixtures import trade_row
-from sparklots.operators.matching import match_lots
+from sparklots.operators.matching import match_lots, match_with_sales
+from sparklots.operators.price_bands import heavy_keys
 from sparklots.rules import DEFAULT_RULES, STRICT_RULES
 from sparklots.schemas import TRADES
 
@@ -158,3 +159,27 @@ def test_single_year_matcher_with_lots_bought_before_the_window(spark):
     got = match_lots_by_sale_price(df, 2020).select("account_id", "code", "quantity", "buy_note", "sell_note")
     expected = brute_force_by_sale_price(moved, dt.date(2019, 6, 30), dt.date(2020, 7, 1))
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def summaries(df):
+    """Allocations and sale summaries of a sweep, without their order."""
+    return sorted((tuple(row) for row in df.collect()), key=str)
+
+
+@pytest.mark.parametrize("rules", [DEFAULT_RULES, STRICT_RULES])
+@pytest.mark.parametrize("most_trades", [1, 4, 1000])
+def test_heavy_keys_in_bands_equal_one_sweep(spark, rules, most_trades):
+    rows = random_trades(11, keys=60)
+    df = spark.createDataFrame(rows, TRADES)
+    keys = df.groupBy("account_id", "code").count().filter("count > 12").select("account_id", "code")
+    banded = match_with_sales(df, rules, heavy=keys, most_trades=most_trades)
+    assert summaries(banded) == summaries(match_with_sales(df, rules))
+    found = banded.filter("row_kind = 0").select("account_id", "code", "quantity", "buy_note", "sell_note")
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, rules.same_day)
+
+
+def test_heavy_keys_are_those_with_too_many_trades(spark):
+    rows = [trade_row(i, i % 3 % 2, "AAA", "2020-01-01", "Buy", 1, "1") for i in range(9)]
+    df = spark.createDataFrame(rows, TRADES)
+    assert heavy_keys(df, 9) is None and heavy_keys(df, 6) is None
+    assert [tuple(r) for r in heavy_keys(df, 5).collect()] == [(0, "AAA")]

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import worked_example_rows, write_tables
+from fixtures import trade_row, worked_example_rows, write_tables
 from sparklots.operators.current import current_trades
 from sparklots.operators.matching import match_lots
 from sparklots.plans import ledger_runs
@@ -45,6 +45,14 @@ def test_rolling_ledger_equals_all_history_and_reruns_add_nothing(spark):
     expected = match_lots(current_trades(trades))
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
     assert again.count() == first.count()
+    # A sale that comes late is linked by the next run over the same years.
+    late = trade_row(9000, 1, "BBB", "2022-02-01", "Buy", 5, "1", note=9000), trade_row(
+        9001, 1, "BBB", "2022-02-02", "Sell", 3, "2", note=9001
+    )
+    extended = trades.unionByName(spark.createDataFrame(late, TRADES))
+    linked = ledger_runs.rolling_ledger(spark, extended, path, 2020, 2023).select(*ALLOCATION_COLUMNS)
+    assert [r.sell_note for r in linked.exceptAll(first).collect()] == [9001]
+    assert linked.count() == first.count() + 1
 
 
 def test_refreshing_touched_keys_equals_rematching(spark):
