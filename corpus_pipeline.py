@@ -22,8 +22,17 @@ from sparklots.session import run_dir
 from sparklots.sources.tables import read_table
 
 
+#: Whole texts go to Python tasks in batches of this size, so that a task holds few at once.
+TEXT_BATCH = "4m"
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH)
+
+
 def keep_good_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents whose form and site speak for good quality."""
+    _in_small_batches(spark)
     judged = with_quality(documents, read_table(spark, root, "labels"))
     return judged.where(F.col("quality") >= KEEP_FROM).drop("quality")
 
@@ -34,6 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str
     Copies share eight tenths of their five-word shingles. Documents without
     an id stay.
     """
+    _in_small_batches(spark)
     dropped = stored(
         similar_documents(documents).where("doc_id != component_id").select("doc_id").distinct(),
         "near_copies",
@@ -43,6 +53,7 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents that are not contaminated by the benchmark."""
+    _in_small_batches(spark)
     return remove_contaminated(documents, read_table(spark, root, "benchmark"))
 
 
@@ -69,6 +80,7 @@ def stored_order(documents: DataFrame) -> list[Column] | None:
 
 def write_token_files(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Token files in the order of the table, and where each document is in them."""
+    _in_small_batches(spark)
     path = run_dir(spark, "tokens")
     write_tokens(documents, path, tokenizer_json(), END_OF_DOCUMENT, stored_order(documents))
     return read_documents(spark, path)
