@@ -74,7 +74,8 @@ def signatures(live: np.ndarray, often: np.ndarray, size: int, percent: int) ->
             prefix = frequent[: rest + 1]
             one, other = np.triu_indices(len(prefix), 1)
             found.append(mixed(prefix[one] + np.uint64(3) * prefix[other]))
-        if size * 100 >= PAIRED_SIZE * percent:
+        # Small sets may have a single shingle in common, and so no pair.
+        if size * 100 >= PAIRED_SIZE * percent or size * percent <= 100:
             found.append(frequent[:rest])
     return np.concatenate(found)
 

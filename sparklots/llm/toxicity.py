@@ -106,10 +106,10 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     Labels are known for documents, not passages: the first steps learn from
     every passage of a document, later ones only from its worst. Words found in
     one document alone are left out of training. Without documents of both
-    classes every text scores the same.
+    classes every text with words scores 1 if all documents are toxic, else 0.
     """
     wanted = np.array(labels, float)
-    model = ToxicityModel(np.zeros(BUCKETS), 0.0)
+    model = ToxicityModel(np.zeros(BUCKETS), 30.0 if len(wanted) and wanted.all() else -30.0)
     if not 0 < wanted.sum() < len(wanted):
         return model
     block = next(word_blocks(pa.array(texts, pa.string()), ALPHANUMERIC, True, block_bytes=1 << 40))

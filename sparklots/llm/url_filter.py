@@ -96,10 +96,11 @@ def judge_urls(
             ).alias("winner")
         )
     )
-    return (
-        judged.drop("rule", "verdict")
-        .join(winners, ["host", "path"], "left")
-        .withColumn("rule", F.col("winner.rule"))
-        .withColumn("verdict", F.coalesce("winner.verdict", F.lit(default)))
-        .drop("winner")
+    # Columns are named by table, as pages may have a column of any name.
+    page, best = judged.drop("rule", "verdict").alias("page"), winners.alias("best")
+    same_place = [F.col(f"page.{name}") == F.col(f"best.{name}") for name in ("host", "path")]
+    return page.join(best, same_place, "left").select(
+        "page.*",
+        F.col("best.winner.rule").alias("rule"),
+        F.coalesce("best.winner.verdict", F.lit(default)).alias("verdict"),
     )

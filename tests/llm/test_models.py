@@ -39,3 +39,11 @@ def test_models_take_odd_rows_and_missing_labels(spark):
             assert judged.limit(0).count() == 0
         assert with_quality(table.limit(0), labels).count() == 0
         assert with_toxicity(table.limit(0), labels).count() == 0
+
+
+def test_toxicity_learnt_from_one_class(spark):
+    table = spark.createDataFrame(documents(), SCHEMA).where("text like '% %'")
+    for toxic in (0, 1):
+        labels = spark.createDataFrame([(i, toxic) for i in range(9)], "doc_id long, toxic int")
+        scores = [r.toxicity for r in with_toxicity(table, labels).where("text rlike '[a-z]'").collect()]
+        assert max(abs(score - toxic) for score in scores) < 0.01

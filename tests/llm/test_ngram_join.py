@@ -2,12 +2,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from rows import SCHEMA, documents, prose
 
 from sparklots.llm import ngram_join
 from sparklots.llm.components import component_labels
 from sparklots.llm.ngram_join import similar_documents
+from sparklots.llm.words import SPACED, word_blocks
 
 
 def shingles(text, size):
@@ -67,3 +69,20 @@ def test_components_of_chains_and_stars(spark):
     labels = {r.node: r.component for r in component_labels(spark.createDataFrame(links, "a long, b long")).collect()}
     expected = {i: 0 for i in range(1, 200)} | {1000 + i: 1000 for i in range(1, 30)} | {701: 700}
     assert labels == expected
+
+
+def test_small_sets_with_one_common_frequent_shingle(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FREQUENT", 3)
+    rows = [(i, text) for i, text in enumerate(["a b c x", "a b c", "a b c y", "x b c", "z", "a b c x y"] * 2)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=50)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows, 3, 50)
+
+
+def test_long_words_of_two_letters_differ():
+    """Such words share a polynomial hash, whatever its base, from 1,024 letters on."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: "b", 98: "a"})
+    other = word.translate({97: "b", 98: "a"})
+    block = next(word_blocks(pa.array([f"{word} {other} {word.upper()}"]), SPACED, fold_case=True))
+    assert block.hashes[0] == block.hashes[2] != block.hashes[1]

@@ -29,7 +29,7 @@ def judged(url):
 
 
 def test_judges_like_a_loop_over_all_rules(spark):
-    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(URLS)], "page_id long, url string, rule string")
+    pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(URLS)], "page_id long, url string, rule string, winner string")
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert found == {i: judged(u) for i, u in enumerate(URLS)}
