@@ -30,16 +30,23 @@ ONE_HIT_IN = 20
 #: Benchmark text that is held at once; its suffixes take some twenty times as much memory.
 PART_BYTES = 8_000_000
 SHARD_BYTES = 2_000_000
+#: Matches of a place in a text with places in items that are held at once, about.
+HELD_MATCHES = 1_000_000
 _TABLE = 1 << 22
 
 
 @dataclass
 class Suffixes:
-    """Item suffixes of one length: the words of each, its item and place there."""
+    """The different item suffixes of one length, and where each occurs.
+
+    Suffix s has the words words[s] and begins at the spots spot[first[s]:first[s + 1]]
+    of the items ``item``. Spots number the words of all items, with a gap between items.
+    """
 
     words: np.ndarray
+    first: np.ndarray
     item: np.ndarray
-    place: np.ndarray
+    spot: np.ndarray
     lead: int
     leads: np.ndarray
 
@@ -47,34 +54,35 @@ class Suffixes:
 def item_suffixes(texts: list[str], window: int = WINDOW_WORDS) -> list[Suffixes]:
     """Every suffix of ``texts`` cut to ``window`` words; shorter items count whole."""
     found = defaultdict(list)
-    number = 0
+    number = spot = 0
     for block in word_blocks(pa.array(texts, pa.string()), ALPHANUMERIC, fold_case=True):
         for first, stop in zip(block.first[:-1], block.first[1:], strict=True):
             length = min(window, stop - first)
             if length:
                 runs = np.lib.stride_tricks.sliding_window_view(block.hashes[first:stop], length)
-                found[int(length)].append((runs, number))
+                found[int(length)].append((runs, number, spot))
             number += 1
+            spot += stop - first + 1
     suffixes = []
     for length, parts in sorted(found.items()):
-        words = np.concatenate([runs for runs, _ in parts])
+        words = np.concatenate([runs for runs, _, _ in parts])
+        item = np.concatenate([np.full(len(runs), number) for runs, number, _ in parts])
+        spots = np.concatenate([np.arange(len(runs)) + spot for runs, _, spot in parts])
+        whole = gram_hashes(words.ravel(), length)[::length]
+        order = np.argsort(whole, kind="stable")
+        first = np.flatnonzero(np.diff(whole[order], prepend=~whole[order[:1]]))
+        words = words[order[first]]
         lead = min(3, length)
         leads = np.zeros(_TABLE, bool)
         leads[gram_hashes(words[:, :lead].ravel(), lead)[::lead] % np.uint64(_TABLE)] = True
         suffixes.append(
-            Suffixes(
-                words,
-                np.concatenate([np.full(len(runs), item) for runs, item in parts]),
-                np.concatenate([np.arange(len(runs)) for runs, _ in parts]),
-                lead,
-                leads,
-            )
+            Suffixes(words, np.append(first, len(order)), item[order], spots[order], lead, leads)
         )
     return suffixes
 
 
 def suffix_matches(words: np.ndarray, left: np.ndarray, tests: Suffixes) -> tuple[np.ndarray, ...]:
-    """All places in ``words`` where a test suffix occurs: (place, number of the suffix).
+    """The places in ``words`` where a test suffix occurs, ascending, and which one does.
 
     ``left`` says how many words each word's document still has. Only training
     suffixes whose first words begin some test suffix enter the suffix array.
@@ -95,7 +103,9 @@ def suffix_matches(words: np.ndarray, left: np.ndarray, tests: Suffixes) -> tupl
         test, low, high = test[found], low[found], high[found]
     counts = high - low
     inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return array[np.repeat(low, counts) + inside], np.repeat(test, counts)
+    place, test = array[np.repeat(low, counts) + inside], np.repeat(test, counts)
+    order = np.argsort(place)
+    return place[order], test[order]
 
 
 def _bound(column, low, high, wanted, after: bool) -> np.ndarray:
@@ -110,6 +120,47 @@ def _bound(column, low, high, wanted, after: bool) -> np.ndarray:
     return low
 
 
+def _item_matches(place: np.ndarray, test: np.ndarray, tests: Suffixes) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each place with each item and spot where its suffix occurs, a bounded number at a time."""
+    counts = np.diff(tests.first)[test]
+    ends = np.cumsum(counts)
+    begin = 0
+    while begin < len(place):
+        done = ends[begin] - counts[begin]
+        stop = max(begin + 1, int(np.searchsorted(ends, done + HELD_MATCHES, "right")))
+        n = counts[begin:stop]
+        which = np.arange(n.sum()) + np.repeat(tests.first[test[begin:stop]] - np.cumsum(n) + n, n)
+        yield np.repeat(place[begin:stop], n), tests.item[which], tests.spot[which]
+        begin = stop
+
+
+class _Runs:
+    """Joins matches at consecutive words of the text and of an item to longer ones."""
+
+    def __init__(self) -> None:
+        self.last = -1
+        self.spots = self.starts = np.zeros(0, np.int64)
+
+    def add(self, place: np.ndarray, spot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place of each run; runs that reach the end may go on in the next call."""
+        order = np.lexsort([place, place - spot])
+        place, spot = place[order], spot[order]
+        breaks = np.ones(len(place), bool)
+        breaks[1:] = (np.diff(place) != 1) | (np.diff(spot) != 1)
+        begin = np.flatnonzero(breaks)
+        end = np.append(begin[1:], len(place)) - 1
+        start = place[begin]
+        if len(self.spots):
+            before = np.minimum(np.searchsorted(self.spots, spot[begin] - 1), len(self.spots) - 1)
+            goes_on = (start == self.last + 1) & (self.spots[before] == spot[begin] - 1)
+            start = np.where(goes_on, self.starts[before], start)
+        self.last = place.max()
+        open_ = np.flatnonzero(place[end] == self.last)
+        open_ = open_[np.argsort(spot[end[open_]])]
+        self.spots, self.starts = spot[end[open_]], start[open_]
+        return start, place[end]
+
+
 def _item_parts(items: DataFrame, size: int) -> Iterator[tuple[list[Suffixes], list[list[str]]]]:
     """Suffixes and ids of the items (id, text), which have ``size`` bytes, a part at a time."""
     ids, held = defaultdict(set), 0
@@ -183,20 +234,15 @@ def _block_overlap(block, parts: Iterable[tuple[list[Suffixes], list[list[str]]]
         place, test = suffix_matches(block.hashes, left, suffixes)
         np.add.at(edges, place, 1)
         np.add.at(edges, place + length, -1)
-        item = suffixes.item[test]
-        for d, i in set(zip(document[place].tolist(), item.tolist(), strict=True)):
-            items[d].update(names[i])
-        # Matches at consecutive words of the text and of the item are one longer match.
-        shift = place - suffixes.place[test]
-        order = np.lexsort([place, shift, item])
-        place, shift, item = place[order], shift[order], item[order]
-        breaks = np.ones(len(place), bool)
-        breaks[1:] = (np.diff(place) != 1) | (np.diff(shift) != 0) | (np.diff(item) != 0)
-        begin = np.flatnonzero(breaks)
-        words = np.diff(np.append(begin, len(place))) + length - 1
-        for at, n in zip(place[begin].tolist(), words.tolist(), strict=True):
-            d = document[at]
-            longest[d] = max(longest[d], (n, int(block.first[d]) - at))
+        runs = _Runs()
+        for at, item, spot in _item_matches(place, test, suffixes):
+            pairs = np.unique(document[at] * (suffixes.item.max() + 1) + item)
+            for d, i in zip(*(x.tolist() for x in np.divmod(pairs, suffixes.item.max() + 1)), strict=True):
+                items[d].update(names[i])
+            starts, ends = runs.add(at, spot)
+            for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+                d = document[start]
+                longest[d] = max(longest[d], (end - start + length, int(block.first[d]) - start))
     hit = np.concatenate([[0], np.cumsum(np.cumsum(edges)[:-1] > 0)])
     hits = hit[block.first[1:]] - hit[block.first[:-1]]
     return [

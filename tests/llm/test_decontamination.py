@@ -63,6 +63,15 @@ def test_benchmark_in_parts_gives_the_same_hits(spark, monkeypatch):
     }
 
 
+def test_a_word_repeated_many_times_is_matched_a_part_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "HELD_MATCHES", 5_000)
+    benchmark = spark.createDataFrame([(1, "ha " * 313), (2, "ha " * 20 + "end")], "item_id long, text string")
+    table = spark.createDataFrame([(1, "so " + "ha " * 3_000), (2, "ha " * 40 + "end")], "doc_id long, text string")
+    overlap = benchmark_overlap(F.col("text"), benchmark, "item_id", "text")
+    found = {r.doc_id: tuple(r.o) for r in table.select("doc_id", overlap.alias("o")).collect()}
+    assert found == {1: (3_001, 3_000, ["1", "2"], 313, 1), 2: (41, 41, ["1", "2"], 40, 0)}
+
+
 def test_takes_empty_tables(spark):
     table = spark.createDataFrame(documents(), SCHEMA)
     none = spark.createDataFrame([], "item_id long, text string")
