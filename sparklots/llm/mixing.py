@@ -24,7 +24,7 @@ import heapq
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklots.llm.numbering import with_start
@@ -98,8 +98,9 @@ def mix_sources(
     else:
         kind = documents.schema[source].dataType.simpleString()
         schedule = F.broadcast(
-            documents.sparkSession.createDataFrame(
-                _schedule(known, weights, block_size), f"_source {kind}, _total long, _quota long, {_PLACES}"
+            _small_table(
+                documents.sparkSession, _schedule(known, weights, block_size),
+                f"_source {kind}, _total long, _quota long, {_PLACES}",
             )
         )
         groups = None
@@ -125,6 +126,13 @@ def mix_sources(
 _PLACES = "_block_size double, _slots array<int>, _period long"
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """``rows`` as a DataFrame. They go over as Arrow data, which needs no Python workers to read."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(names)})
+    return spark.createDataFrame(table, schema)
+
+
 def _slot(block: str, slots: str, period: str) -> Column:
     """The slot of a block, from the slots in one period."""
     return F.expr(f"{block} div size({slots}) * {period} + {slots}[cast({block} % size({slots}) as int)]")
@@ -169,8 +177,8 @@ def _grouped_schedule(
     """The schedule of each source within its group, and that of the groups."""
     spark, kind = sources.sparkSession, sources.schema["_source"].dataType.simpleString()
     if weights:
-        named = spark.createDataFrame(
-            [(name, float(w)) for name, w in weights.items()], f"_name {kind}, _weight double"
+        named = _small_table(
+            spark, [(name, float(w)) for name, w in weights.items()], f"_name {kind}, _weight double"
         )
         sources = sources.join(
             F.broadcast(named), F.col("_source").eqNullSafe(F.col("_name")), "left"
@@ -202,7 +210,8 @@ def _grouped_schedule(
         grouped.groupBy("_group").applyInArrow(
             within, f"_source {kind}, _total long, _quota long, _group long, {_PLACES}"
         ),
-        spark.createDataFrame(
+        _small_table(
+            spark,
             [(group, own, period) for (group, _), (_, own, period) in zip(groups, places, strict=True)],
             "_group long, _group_slots array<int>, _group_period long",
         ),

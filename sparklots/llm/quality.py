@@ -128,13 +128,13 @@ def site_priors(evidence: DataFrame) -> DataFrame:
 
 def with_quality(
     documents: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
-    key: str = "doc_id", text: str = "text", label: str = "quality",
+    key: str = "doc_id", text: str = "text", label: str = "quality", name: str = "quality",
 ) -> DataFrame:
-    """Add ``quality``, the posterior chance that a document is good, from 0 to 1.
+    """Add the column ``name``, the posterior chance that a document is good, from 0 to 1.
 
     Documents without host or path form a site of their own. Texts that are null
-    or empty are judged like any other, by their features of 0. A column named
-    quality is replaced; the text is not shuffled unless the table of sites is
+    or empty are judged like any other, by their features of 0. A column of
+    that name is replaced; the text is not shuffled unless the table of sites is
     too large to be sent to all tasks.
     """
     weights = fit_evidence(*labelled_texts(documents, labels, label, SAMPLE_PER_CLASS, key=key, text=text))
@@ -157,6 +157,6 @@ def with_quality(
             F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")),
             "left",
         )
-        .withColumn("quality", F.lit(1) / (F.lit(1) + F.exp(-F.col("_evidence") - prior_odds)))
+        .withColumn(name, F.lit(1) / (F.lit(1) + F.exp(-F.col("_evidence") - prior_odds)))
         .drop("_evidence", "_host", "_path", "_prior")
     )

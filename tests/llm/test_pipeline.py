@@ -25,3 +25,11 @@ def test_stages_take_odd_rows_and_empty_tables(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, table, f"{data_dir}/sf0.001").count() > 0, name
         assert stage(spark, table.limit(0), f"{data_dir}/sf0.001").count() == 0, name
+
+
+def test_columns_named_like_those_of_a_stage_keep_their_values(spark, data_dir):
+    names = ["quality", "slot", "start", "epoch"]
+    table = spark.createDataFrame(documents(), SCHEMA).selectExpr("*", *[f"-doc_id as {name}" for name in names])
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.interleave_sources):
+        rows = stage(spark, table, f"{data_dir}/sf0.001").collect()
+        assert rows and all(r[name] == -r.doc_id for r in rows for name in names)
