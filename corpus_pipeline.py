@@ -33,8 +33,8 @@ def _in_small_batches(spark: SparkSession) -> None:
 def keep_good_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents whose form and site speak for good quality."""
     _in_small_batches(spark)
-    judged = with_quality(documents, read_table(spark, root, "labels"))
-    return judged.where(F.col("quality") >= KEEP_FROM).drop("quality")
+    judged = with_quality(documents, read_table(spark, root, "labels"), name="_good")
+    return judged.where(F.col("_good") >= KEEP_FROM).drop("_good")
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -63,9 +63,11 @@ def interleave_sources(spark: SparkSession, documents: DataFrame, root: str) ->
     Small sources are raised: their documents appear again until the largest
     source, for its weight, has been used whole.
     """
-    mixed = mix_sources(documents)
     order = ["slot", "epoch", "start"]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(documents.columns)
+    # Columns of documents that have these names keep their values under others meanwhile.
+    own = documents.withColumnsRenamed({name: f"_own_{name}" for name in order})
+    mixed = mix_sources(own).repartitionByRange(*order).sortWithinPartitions(*order)
+    return mixed.select(own.columns).toDF(*documents.columns)
 
 
 def stored_order(documents: DataFrame) -> list[Column] | None:
