@@ -162,3 +162,34 @@ def test_late_trades_restate_years_without_late_trades(spark):
         (2, 2020, 0, 1, 0, 2, 0, 1, 1),
     ])
     assert outcomes.restated_tax_years(spark, root, late).count() == 0
+
+
+def sold_singly(rows, as_of):
+    """Losing shares sold one by one: (account, note) -> shares, loss and the gain left after them."""
+    trades = [r for r in rows if r[QUANTITY] > 0 and r[DAY] <= as_of]
+    by_note = {r[NOTE]: r for r in trades}
+    left = {r[NOTE]: r[QUANTITY] for r in trades if r[SIDE] == "Buy"}
+    gains = defaultdict(Decimal)
+    for _, _, taken, buy, sale in brute_force([r for r in rows if r[DAY] <= as_of]):
+        left[buy] -= taken
+        if tax_year(by_note[sale][DAY]) == tax_year(as_of):
+            gains[by_note[buy][1]] += taken * taxed(by_note[buy], by_note[sale])
+    prices = {r[2]: r[PRICE] for r in sorted(trades, key=lambda r: (r[DAY], r[NOTE]))}
+    lots = [by_note[note] for note, shares in left.items() for _ in range(shares)]
+    lots.sort(key=lambda r: (prices[r[2]] - r[PRICE], r[2], -r[DAY].toordinal(), -r[NOTE]))
+    found = {}
+    for lot in lots:
+        loss = lot[PRICE] - prices[lot[2]]
+        if loss > 0 and gains[lot[1]] > 0:
+            gains[lot[1]] -= loss
+            shares, losses, _ = found.get((lot[1], lot[NOTE]), (0, 0, 0))
+            found[lot[1], lot[NOTE]] = shares + 1, losses + loss, gains[lot[1]]
+    return [(*key, *values) for key, values in found.items()]
+
+
+def test_planned_loss_sales_equal_shares_sold_singly(spark):
+    rows, as_of = random_trades(5), dt.date(2020, 6, 30)
+    expected = sold_singly(rows, as_of)
+    assert any(row[4] <= 0 for row in expected) and any(row[4] > 0 for row in expected)
+    result = outcomes.plan_loss_sales(spark, write_tables(spark, trades=rows), as_of.isoformat())
+    assert_same_rows(spark_rows(result, ["account_id", "buy_note", "quantity", "loss", "gain_left"]), expected)
