@@ -9,7 +9,9 @@ some matched a sale again under a later run, so before the ledger is trusted:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklots.operators.current import buys
@@ -49,3 +51,45 @@ def opening_remainders(current: DataFrame, cleaned: DataFrame) -> DataFrame:
         "buy_note",
         F.greatest(F.col("quantity") - F.col("_used"), F.lit(0)).cast("long").alias("opening"),
     )
+
+
+def link_changes(ledger: DataFrame, allocations: DataFrame, current: DataFrame) -> DataFrame:
+    """Links whose shares in ``ledger`` differ from those in ``allocations``, the correct ones.
+
+    stored sums all ledger rows of a link, repeated ones included. taxable_change
+    is what the correction adds to the taxable gain; it is null unless the link
+    joins a current sale and a current purchase.
+    """
+    link = ["account_id", "sell_note", "buy_note"]
+    both = (
+        ledger.select(*link, "code", "tax_year", "quantity", F.lit(False).alias("right"))
+        .unionByName(allocations.select(*link, "code", "tax_year", "quantity", F.lit(True).alias("right")))
+    )
+
+    def shares(right: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("right") == right, F.col("quantity"))), F.lit(0)).cast("long")
+
+    def of_link(name: str) -> Column:
+        return F.coalesce(F.min(F.when(F.col("right"), F.col(name))), F.min(name)).alias(name)
+
+    changed = both.groupBy(*link).agg(
+        of_link("code"), of_link("tax_year"), shares(False).alias("stored"), shares(True).alias("correct")
+    ).filter("stored != correct")
+
+    def notes(side: str, name: str) -> DataFrame:
+        return current.filter(F.col("side") == side).select(
+            "account_id", F.col("contract_note").alias(f"{name}_note"),
+            F.col("trade_date").alias(f"{name}_date"), F.col("unit_price").alias(f"{name}_price"),
+        )
+
+    gain = F.col("sell_price") - F.col("buy_price")
+    halved = (gain > 0) & (F.datediff("sell_date", "buy_date") >= 365)
+    taxed = F.when(halved, gain * F.lit(Decimal("0.5"))).otherwise(gain).cast("decimal(18,6)")
+    return (
+        changed.join(notes("Sell", "sell"), ["account_id", "sell_note"], "left")
+        .join(notes("Buy", "buy"), ["account_id", "buy_note"], "left")
+        .select(
+            *link, "code", "tax_year", "stored", "correct",
+            ((F.col("correct") - F.col("stored")).cast("decimal(19,0)") * taxed).cast("decimal(38,6)").alias("taxable_change"),
+        )
+    )
