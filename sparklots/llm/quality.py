@@ -4,7 +4,8 @@ A small classifier turns each text into evidence, the log odds that its form
 speaks for good quality. Sites add what is known about their other pages: the
 share of good documents of a host is drawn towards that of all hosts, and the
 share of a path towards that of its host, the more so the fewer documents there
-are (hierarchical empirical Bayes). Evidence and prior add up to a posterior.
+are (hierarchical empirical Bayes). A document takes no part in its own prior.
+Evidence and prior add up to a posterior.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SAMPLE_PER_CLASS = 1_500
 KEEP_FROM = 0.5
 #: One text's form never counts for more than these log odds.
 MAX_EVIDENCE = 12.0
+#: Sites that tell nothing are drawn to the mean as by so many documents.
+MAX_STRENGTH = 1e6
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -97,33 +100,65 @@ def text_evidence(text: Column, weights: np.ndarray) -> Column:
     return evidence(text)
 
 
-def site_priors(evidence: DataFrame) -> DataFrame:
-    """The prior share of good documents of each host and path.
+def _likely(evidence: Column) -> Column:
+    """The chance that a document is good by its text alone."""
+    return F.lit(1) / (F.lit(1) + F.exp(-evidence))
 
-    ``evidence`` has host, path and evidence. The expected number of good
-    documents is summed by path, host and overall; how strongly sites are drawn
-    to the mean follows from how much the shares of hosts differ.
+
+def shrinkage(hosts: DataFrame) -> tuple[float, float]:
+    """The share of good documents over all hosts, and how strongly sites are drawn to it.
+
+    ``hosts`` has host_good and host_n. The strength counts like that many further
+    documents with the mean share. It follows from how much hosts differ beyond
+    what chance makes of hosts of their sizes (moments of a beta-binomial): hosts
+    of one document each tell nothing about sites, and are drawn to the mean whole.
+    """
+    share = F.col("host_good") / F.col("host_n")
+    sums = hosts.agg(
+        F.count("*").alias("hosts"),
+        F.coalesce(F.sum("host_n"), F.lit(0)).alias("n"),
+        F.sum("host_good").alias("good"),
+        F.sum(F.col("host_n") * share * share).alias("squares"),
+        F.sum(F.col("host_n").cast("double") * F.col("host_n")).alias("sizes"),
+    ).first()
+    if not sums["n"]:
+        return 0.5, MAX_STRENGTH
+    mean = min(max(sums["good"] / sums["n"], 1e-3), 1 - 1e-3)
+    by_chance = sums["hosts"] - 1
+    beyond = (sums["squares"] - sums["n"] * mean * mean) / (mean * (1 - mean)) - by_chance
+    room = sums["n"] - sums["sizes"] / sums["n"] - by_chance
+    if beyond <= 0 or room <= 1e-9:
+        return mean, MAX_STRENGTH
+    alike = min(beyond / room, 1.0)
+    return mean, min(max(1 / alike - 1, 1.0), MAX_STRENGTH)
+
+
+def site_sums(evidence: DataFrame) -> DataFrame:
+    """Expected good documents and all documents of each path (good, n) and its host (host_good, host_n).
+
+    ``evidence`` has host, path and evidence.
     """
-    likely = F.lit(1) / (F.lit(1) + F.exp(-F.col("evidence")))
     paths = stored(
-        evidence.groupBy("host", "path").agg(F.sum(likely).alias("good"), F.count("*").alias("n")),
+        evidence.groupBy("host", "path").agg(
+            F.sum(_likely(F.col("evidence"))).alias("good"), F.count("*").alias("n")
+        ),
         "site_paths",
     )
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    share = F.col("host_good") / F.col("host_n")
-    spread = hosts.agg(
-        (F.sum("host_good") / F.sum("host_n")).alias("mean"),
-        (F.sum(F.col("host_n") * share * share) / F.sum("host_n")).alias("square"),
-    ).first()
-    mean = min(max(spread["mean"] or 0.5, 1e-3), 1 - 1e-3)
-    variance = max((spread["square"] or 0.0) - mean * mean, 1e-6)
-    strength = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6)
-    host_prior = (F.col("host_good") + strength * mean) / (F.col("host_n") + strength)
-    path_prior = (F.col("good") + strength * F.col("host_prior")) / (F.col("n") + strength)
-    hosts = hosts.select(F.col("host").alias("_host"), host_prior.alias("host_prior"))
-    return paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).select(
-        "host", "path", path_prior.alias("prior")
+    hosts = paths.groupBy(F.col("host").alias("_of")).agg(
+        F.sum("good").alias("host_good"), F.sum("n").alias("host_n")
     )
+    return paths.join(hosts, F.col("host").eqNullSafe(F.col("_of"))).drop("_of")
+
+
+def site_prior(own: Column, sums: Column, mean: float, strength: float) -> Column:
+    """What the other documents of a site say about one whose own chance is ``own``.
+
+    ``sums`` is a row of :func:`site_sums`. The host's share is drawn to the
+    ``mean`` of all, the path's share to that of the host.
+    """
+    host = (sums["host_good"] - own + strength * mean) / (sums["host_n"] - 1 + strength)
+    path = (sums["good"] - own + strength * host) / (sums["n"] - 1 + strength)
+    return F.least(F.greatest(path, F.lit(1e-6)), F.lit(1 - 1e-6))
 
 
 def with_quality(
@@ -142,21 +177,25 @@ def with_quality(
     judged = documents.select(
         F.col(host).alias("host"), F.col(path).alias("path"), evidence.alias("evidence")
     )
-    priors = stored(
-        site_priors(judged).select(
-            F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("prior").alias("_prior")
+    sites = stored(
+        site_sums(judged).select(
+            F.col("host").alias("_host"), F.col("path").alias("_path"),
+            F.struct("good", "n", "host_good", "host_n").alias("_site"),
         ),
-        "site_priors",
+        "site_sums",
+    )
+    hosts = sites.groupBy("_host").agg(
+        F.first("_site.host_good").alias("host_good"), F.first("_site.host_n").alias("host_n")
     )
-    prior_odds = F.ln(F.col("_prior") / (1 - F.col("_prior")))
+    prior = site_prior(_likely(F.col("_evidence")), F.col("_site"), *shrinkage(hosts))
     return (
         # Were it nullable, a filter on quality would judge each text once more, before the join.
         documents.withColumn("_evidence", F.coalesce(evidence, F.lit(0.0)))
         .join(
-            priors,
+            sites,
             F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")),
             "left",
         )
-        .withColumn(name, F.lit(1) / (F.lit(1) + F.exp(-F.col("_evidence") - prior_odds)))
-        .drop("_evidence", "_host", "_path", "_prior")
+        .withColumn(name, _likely(F.col("_evidence") + F.ln(prior / (1 - prior))))
+        .drop("_evidence", "_host", "_path", "_site")
     )

@@ -112,7 +112,8 @@ def write_tokens(
 
     ``tokenizer`` is the JSON of a tokenizer that drops white space; the id ``end``
     follows each document. Documents come in ascending ``order`` (the key unless
-    given), then by text. Null texts count as empty; a null key is read back as null.
+    given), then by a hash of the text. Null texts count as empty; a null key is
+    read back as null.
     """
     order = [F.col(key)] if order is None else [F.col(c) if isinstance(c, str) else c for c in order]
     names = [f"_order{i}" for i in range(len(order))]
@@ -145,11 +146,14 @@ def write_tokens(
         if keys:
             yield flush()
 
+    # Spark draws a sample of these columns to the driver to find the ranges, so the
+    # text itself is not among them. Its hash spreads documents that share a key.
+    placed = placed.withColumn("_hash", F.xxhash64("text"))
     # The text writer puts out the bytes of its column as they are, with a line
     # end after each value, here a segment.
     (
-        placed.repartitionByRange(*names, "text")
-        .sortWithinPartitions(*names, "text")
+        placed.repartitionByRange(*names, "_hash")
+        .sortWithinPartitions(*names, "_hash", "text")
         .select("key", "text")
         .mapInArrow(coded_segments, "content binary")
         .select(F.col("content").cast("string").alias("value"))
