@@ -21,14 +21,15 @@ streaming sweep with ``mapInArrow``:
   matched in tasks of their own (see ``price_bands``).
 
 ``match_lots_by_sale_price`` is the single-year variant that visits a year's
-sales dearest first; it buffers one key's lots and finds the best eligible lot
-of each sale with a segment tree.
+sales dearest first; it holds one key's lots, or one band of them, and finds the
+best eligible lot of each sale with a segment tree.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -37,8 +38,9 @@ from pyspark.sql import functions as F
 from sparklots.functions.dates import report_window, tax_year
 from sparklots.functions.money import FEE_SCALE, PRICE_SCALE, from_unscaled, to_unscaled
 from sparklots.operators.current import BUY, SELL
-from sparklots.operators.price_bands import MOST_TRADES, split_heavy_keys
+from sparklots.operators.price_bands import MOST_TRADES, lots_by_band, split_heavy_keys
 from sparklots.rules import DEFAULT_RULES, Rules
+from sparklots.session import run_dir
 
 KEY = ["account_id", "code"]
 
@@ -334,81 +336,107 @@ class _MinTree:
         return i - self.size
 
 
-def _match_key_by_sale_price(rows: list[tuple], out: dict, same_day: bool) -> None:
-    lots = sorted((r for r in rows if r[2]), key=lambda r: (-r[4], -r[3], -r[5]))
-    sells = sorted((r for r in rows if not r[2]), key=lambda r: (-r[4], -r[3], -r[5]))
-    if not lots or not sells:
-        return
-    remaining = [r[7] for r in lots]
-    tree = _MinTree([r[3] for r in lots])
-    for s in sells:
-        need = s[6]
-        hidden = []
-        latest_lot_day = s[3] if same_day else s[3] - 1
-        while need > 0:
-            pos = tree.first_at_most(latest_lot_day)
-            if pos < 0:
-                break
-            lot = lots[pos]
-            if lot[5] == s[5]:
-                hidden.append(pos)
-                tree.set(pos, _NO_DAY)
+class _LotsByPriority:
+    """One key's lots, dearest first, with the shares they have left."""
+
+    def __init__(self, lots: list[dict]):
+        self.lots = lots
+        self.remaining = [lot["quantity"] for lot in lots]
+        self.open = _MinTree([lot["day"] for lot in lots])
+
+    def supply(self, sale: dict, latest_lot_day: int) -> Iterator[tuple[dict, int]]:
+        """The lots that ``sale`` draws on, with the shares it takes from each."""
+        need, own = sale["quantity"], []
+        while need > 0 and (place := self.open.first_at_most(latest_lot_day)) >= 0:
+            lot = self.lots[place]
+            if lot["contract_note"] == sale["contract_note"]:  # a note never supplies itself
+                own.append(place)
+                self.open.set(place, _NO_DAY)
                 continue
-            take = min(remaining[pos], need)
-            out["account_id"].append(s[0])
-            out["code"].append(s[1])
-            out["quantity"].append(take)
-            out["buy_note"].append(lot[5])
-            out["sell_note"].append(s[5])
-            out["sell_day"].append(s[3])
-            out["sell_price_u"].append(s[4])
-            out["buy_day"].append(lot[3])
-            out["buy_price_u"].append(lot[4])
-            out["buy_quantity"].append(lot[6])
-            out["buy_fee_u"].append(lot[8])
-            out["buy_gst_u"].append(lot[9])
-            out["sell_trade_id"].append(s[10])
-            out["buy_trade_id"].append(lot[10])
-            out["row_kind"].append(LOT_ROW)
-            out["matched"].append(None)
-            out["sale_fee_u"].append(None)
-            out["sale_gst_u"].append(None)
-            need -= take
-            remaining[pos] -= take
-            if remaining[pos] == 0:
-                tree.set(pos, _NO_DAY)
-        for pos in hidden:
-            if remaining[pos] > 0:
-                tree.set(pos, lots[pos][3])
-
-
-def _by_sale_price_sweep(batches: Iterator[pa.RecordBatch], same_day: bool = True
-                         ) -> Iterator[pa.RecordBatch]:
-    """Buffer one key at a time (rows arrive sorted by key) and match it."""
-    key = None
-    rows: list[tuple] = []
+            taken = min(self.remaining[place], need)
+            need -= taken
+            self.remaining[place] -= taken
+            if self.remaining[place] == 0:
+                self.open.set(place, _NO_DAY)
+            yield lot, taken
+        for place in own:
+            self.open.set(place, self.lots[place]["day"])
+
+
+def _by_sale_price_sweep(batches: Iterator[pa.RecordBatch], same_day: bool = True,
+                         emit_sales: bool = False) -> Iterator[pa.RecordBatch]:
+    """Match rows that come key by key: first its lots, then its sales, each dearest first.
+
+    Only the lots of one key are held. With ``emit_sales`` each sale also yields
+    a summary row with the shares matched.
+    """
+    key, lots, book = None, [], None
     for batch in batches:
-        cols = [batch.column(name).to_pylist() for name in _SWEEP_INPUT]
-        out = {name: [] for name in _SWEEP_OUTPUT.names}
-        for row in zip(*cols):
-            k = (row[0], row[1])
-            if k != key:
-                if rows:
-                    _match_key_by_sale_price(rows, out, same_day)
-                key = k
-                rows = []
-            rows.append(row)
-        if out["quantity"]:
-            yield pa.RecordBatch.from_pydict(out, schema=_SWEEP_OUTPUT)
-    out = {name: [] for name in _SWEEP_OUTPUT.names}
-    if rows:
-        _match_key_by_sale_price(rows, out, same_day)
-    if out["quantity"]:
-        yield pa.RecordBatch.from_pydict(out, schema=_SWEEP_OUTPUT)
+        out = []
+        for row in batch.to_pylist():
+            if (row["account_id"], row["code"]) != key:
+                key, lots, book = (row["account_id"], row["code"]), [], None
+            if row["is_buy"]:
+                lots.append(row)
+                continue
+            book = book or _LotsByPriority(lots)
+            sale = {
+                "account_id": row["account_id"], "code": row["code"], "sell_note": row["contract_note"],
+                "sell_day": row["day"], "sell_price_u": row["price_u"], "sell_trade_id": row["trade_id"],
+            }
+            matched = 0
+            for lot, taken in book.supply(row, row["day"] if same_day else row["day"] - 1):
+                matched += taken
+                out.append(sale | {
+                    "quantity": taken, "buy_note": lot["contract_note"], "buy_day": lot["day"],
+                    "buy_price_u": lot["price_u"], "buy_quantity": lot["quantity"], "buy_fee_u": lot["fee_u"],
+                    "buy_gst_u": lot["gst_u"], "buy_trade_id": lot["trade_id"], "row_kind": LOT_ROW,
+                })
+            if emit_sales:
+                out.append(sale | {
+                    "quantity": row["quantity"], "matched": matched, "sale_fee_u": row["fee_u"],
+                    "sale_gst_u": row["gst_u"], "row_kind": SALE_ROW,
+                })
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=_SWEEP_OUTPUT)
+
+
+def _sweep_by_sale_price(rows: DataFrame, same_day: bool, emit_sales: bool = False) -> DataFrame:
+    dearest = [F.col(name).desc() for name in ("is_buy", "price_u", "day", "contract_note")]
+    ordered = rows.repartition(*KEY).sortWithinPartitions(*KEY, *dearest)
+    return ordered.mapInArrow(lambda batches: _by_sale_price_sweep(batches, same_day, emit_sales), _SWEEP_DDL)
+
+
+def _bands_by_sale_price(lots: DataFrame, sales: DataFrame, same_day: bool, most_trades: int) -> DataFrame:
+    """The same sweep for very busy keys, one band of lots by price after another.
+
+    Every sale prefers the lots of a dearer band, so a band can be matched whole
+    before the next one, which sees only what sales still want. A task holds the
+    lots of one band, about ``most_trades``.
+    """
+    spark, path = lots.sparkSession, run_dir(lots.sparkSession, "sale_price_bands")
+    lots = lots_by_band(lots, most_trades, f"{path}/lots")
+    sales.write.parquet(f"{path}/wanted")
+    wanted, matched = spark.read.parquet(f"{path}/wanted"), []
+    for band in range(1, (lots.agg(F.max("band")).first()[0] or 0) + 1):
+        rows = lots.filter(F.col("band") == band).select(*_SWEEP_INPUT).unionByName(wanted)
+        _sweep_by_sale_price(rows, same_day, emit_sales=True).write.parquet(f"{path}/swept-{band}")
+        swept = spark.read.schema(_SWEEP_DDL).parquet(f"{path}/swept-{band}")
+        left = F.col("quantity") - F.col("matched")
+        wanted = swept.filter((F.col("row_kind") == SALE_ROW) & (left > 0)).select(
+            *KEY, F.lit(False).alias("is_buy"), F.col("sell_day").alias("day"),
+            F.col("sell_price_u").alias("price_u"), F.col("sell_note").alias("contract_note"),
+            left.alias("quantity"), left.alias("opening"), F.col("sale_fee_u").alias("fee_u"),
+            F.col("sale_gst_u").alias("gst_u"), F.col("sell_trade_id").alias("trade_id"), F.lit(0).alias("band"),
+        )
+        matched.append(swept.filter(F.col("row_kind") == LOT_ROW))
+        if wanted.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, matched, spark.createDataFrame([], _SWEEP_DDL))
 
 
-def match_lot_details_by_sale_price(current: DataFrame, year: int,
-                                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+def match_lot_details_by_sale_price(current: DataFrame, year: int, rules: Rules = DEFAULT_RULES,
+                                    heavy: DataFrame | None = None, most_trades: int = MOST_TRADES) -> DataFrame:
     """One report year's sales alone, dearest sale first, against full lots.
 
     Only sales of the report window of ``year`` are matched and every purchase
@@ -418,14 +446,26 @@ def match_lot_details_by_sale_price(current: DataFrame, year: int,
     are drawn strictly in priority order and at most the year's sold quantity
     of them is ever used. A running sum in Spark keeps only that prefix of the
     old lots, so a key's buffer in the sweep holds the year's lots plus lots
-    covering the year's sales, not the key's whole history.
+    covering the year's sales, not the key's whole history. Keys in ``heavy`` are
+    matched in bands of about ``most_trades`` lots instead.
     """
     first, last = report_window(year, rules)
     first_day, last_day = F.unix_date(F.lit(first)), F.unix_date(F.lit(last))
     rows = sweep_input(current)
-    year_sales = rows.filter(~F.col("is_buy") & F.col("day").between(first_day, last_day))
+    busy = None
+    if heavy is not None:
+        busy = rows.join(heavy, KEY, "left_semi")
+        rows = rows.join(heavy, KEY, "left_anti")
+
+    def of_the_year(some: DataFrame) -> DataFrame:
+        return some.filter(~F.col("is_buy") & F.col("day").between(first_day, last_day))
+
+    def bought_in_time(some: DataFrame) -> DataFrame:
+        return some.filter(F.col("is_buy") & (F.col("day") <= last_day))
+
+    year_sales = of_the_year(rows)
     demand = year_sales.groupBy(*KEY).agg(F.sum("quantity").alias("_demand"))
-    lots = rows.filter(F.col("is_buy") & (F.col("day") <= last_day)).join(demand, KEY, "inner")
+    lots = bought_in_time(rows).join(demand, KEY, "inner")
     priority = Window.partitionBy(*KEY).orderBy(
         F.col("price_u").desc(), F.col("day").desc(), F.col("contract_note").desc()
     ).rowsBetween(Window.unboundedPreceding, -1)
@@ -434,18 +474,19 @@ def match_lot_details_by_sale_price(current: DataFrame, year: int,
     old = old.withColumn("_before", used_before).filter(F.col("_before") < F.col("_demand"))
     recent = lots.filter(F.col("day") >= first_day)
     rows = year_sales.unionByName(old.select(*_SWEEP_INPUT)).unionByName(recent.select(*_SWEEP_INPUT))
-    same_day = rules.same_day
-    ordered = rows.repartition(*KEY).sortWithinPartitions(*KEY)
-    return _from_sweep(
-        ordered.mapInArrow(lambda batches: _by_sale_price_sweep(batches, same_day), _SWEEP_DDL)
-    ).select(*DETAIL_COLUMNS)
+    swept = _sweep_by_sale_price(rows, rules.same_day)
+    if busy is not None:
+        swept = swept.unionByName(
+            _bands_by_sale_price(bought_in_time(busy), of_the_year(busy), rules.same_day, most_trades)
+        )
+    return _from_sweep(swept).select(*DETAIL_COLUMNS)
 
 
-def match_lots_by_sale_price(current: DataFrame, year: int,
-                             rules: Rules = DEFAULT_RULES) -> DataFrame:
+def match_lots_by_sale_price(current: DataFrame, year: int, rules: Rules = DEFAULT_RULES,
+                             heavy: DataFrame | None = None, most_trades: int = MOST_TRADES) -> DataFrame:
     from sparklots.schemas import ALLOCATION_COLUMNS
 
-    return match_lot_details_by_sale_price(current, year, rules).select(*ALLOCATION_COLUMNS)
+    return match_lot_details_by_sale_price(current, year, rules, heavy, most_trades).select(*ALLOCATION_COLUMNS)
 
 
 __all__ = [

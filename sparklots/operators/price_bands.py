@@ -33,7 +33,7 @@ def heavy_keys(trades: DataFrame, most: int = MOST_TRADES) -> DataFrame | None:
     return None if keys.isEmpty() else keys
 
 
-def _lots_by_band(lots: DataFrame, most: int, path: str) -> DataFrame:
+def lots_by_band(lots: DataFrame, most: int, path: str) -> DataFrame:
     """Lots with their ``band``, 1 for a key's dearest; written once, as bands depend on samples."""
     priority = [F.col("price_u").desc(), F.col("day").desc(), F.col("contract_note").desc()]
     slices = lots.count() // most + 1
@@ -88,7 +88,7 @@ def split_heavy_keys(rows: DataFrame, keys: DataFrame, same_day: bool,
     rows.join(keys, KEY, "left_semi").write.parquet(f"{path}/rows")
     heavy = spark.read.parquet(f"{path}/rows")
     sales = heavy.filter(~F.col("is_buy"))
-    lots = _lots_by_band(heavy.filter(F.col("is_buy") & (F.col("opening") > 0)), most, f"{path}/lots")
+    lots = lots_by_band(heavy.filter(F.col("is_buy") & (F.col("opening") > 0)), most, f"{path}/lots")
 
     in_day = Window.partitionBy(*KEY, "day").orderBy("price_u", "contract_note")
     after = F.col("sold_before") + F.col("_sold_today")

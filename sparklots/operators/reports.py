@@ -13,16 +13,22 @@ counts a security total a second time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sparklots.functions.dates import in_window
 from sparklots.functions.money import fee_of
 from sparklots.operators.current import sales
 from sparklots.rules import DEFAULT_RULES, Rules
 from sparklots.schemas import REPORT_COLUMNS
+from sparklots.session import run_dir
 
 SALE, LOT, TOTALS, GRAND = "Sell", "Buy", "Totals", "Grand Totals"
 
@@ -178,22 +184,64 @@ def report_order() -> list[Column]:
     ]
 
 
-def number_rows(df: DataFrame, order: list[Column], partition: list[str] | None = None,
-                name: str = "index") -> DataFrame:
-    """Add a 0-based row index in ``order`` within each ``partition`` group."""
-    window = Window.partitionBy(*(partition or ["account_id"])).orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(window) - 1).cast("long"))
+def _numbered_by_account(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append ``index``, each row's place among its account's rows in this task."""
+    last, seen = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        runs = pc.run_end_encode(batch.column("account_id"))
+        ends, accounts = runs.run_ends.to_numpy(), runs.values
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        if accounts[0].as_py() == last:
+            starts[0] = -seen
+        index = np.arange(batch.num_rows) - np.repeat(starts, np.diff(ends, prepend=0))
+        last, seen = accounts[-1].as_py(), int(index[-1]) + 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(index)], [*batch.schema.names, "index"])
+
+
+def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Add ``index``, the 0-based place of a row among its account's rows in ``order``.
+
+    Rows are put in order across all tasks, so an account of any size is numbered
+    by as many tasks as its rows fill. Each task numbers what it has. Only an
+    account that goes on from one task to the next needs the number of its
+    earlier rows added, and there are fewer of these than tasks.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "numbered_rows")
+    ordered = (
+        df.repartitionByRange("account_id", *order)
+        .sortWithinPartitions("account_id", *order)
+        .withColumn("_task", F.spark_partition_id())
+    )
+    schema = StructType([*ordered.schema.fields, StructField("index", LongType())])
+    # Written once: another run could draw the limits between tasks elsewhere.
+    ordered.mapInArrow(_numbered_by_account, schema).write.parquet(path)
+    numbered = spark.read.schema(schema).parquet(path)
+    rows = F.max("index") + 1
+    earlier = Window.partitionBy("account_id").orderBy("_task")
+    continued = (
+        numbered.groupBy("account_id", "_task").agg(rows.alias("_rows"))
+        .withColumn("_before", F.sum("_rows").over(earlier) - F.col("_rows"))
+        .filter(F.col("_before") > 0)
+        .drop("_rows")
+    )
+    index = F.col("index") + F.coalesce("_before", F.lit(0))
+    return (
+        numbered.join(F.broadcast(continued), ["account_id", "_task"], "left")
+        .withColumn("index", index)
+        .drop("_task", "_before")
+    )
 
 
 def write_csv_by_account(df: DataFrame, path: str, order: list[Column] | None = None) -> None:
     """Write CSV with a header, ISO dates and a 0-based index within each account.
 
-    Rows are range-partitioned by account, so every file holds whole accounts
-    in account order, and the window that numbers the rows reuses that
-    partitioning and its sort: one exchange, and no file per account (which
-    would mean millions of small files on a large platform).
+    There is no file per account, which would mean millions of small files on a
+    large platform. A very large account may fill several files; ``index`` gives
+    the order of its rows.
     """
-    indexed = number_rows(df.repartitionByRange("account_id"), order or report_order())
+    indexed = number_rows(df, order or report_order())
     columns = ["account_id", "index"] + [c for c in df.columns if c != "account_id"]
     (
         indexed.select(*columns)

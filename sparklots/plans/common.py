@@ -129,7 +129,8 @@ def sale_rows_as_trades(sales: DataFrame) -> DataFrame:
 
 def allocation_details_by_sale_price(spark: SparkSession, root: str, year: int,
                                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    details = match_lot_details_by_sale_price(current(spark, root), year, rules)
+    heavy = heavy_keys(table(spark, root, "trades"))
+    details = match_lot_details_by_sale_price(current(spark, root), year, rules, heavy)
     return stored_details(spark, details, "match_lots_by_sale_price")
 
 

@@ -161,6 +161,23 @@ def test_single_year_matcher_with_lots_bought_before_the_window(spark):
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
+@pytest.mark.parametrize("most_trades", [3, 1000])
+def test_single_year_matcher_in_bands_equals_brute_force(spark, most_trades):
+    import datetime as dt
+
+    from sparklots.operators.matching import match_lots_by_sale_price
+
+    rows = random_trades(8, keys=40)
+    moved = [r[:4] + (r[4].replace(year=2019),) + r[5:] if i % 3 == 0 else r for i, r in enumerate(rows)]
+    df = spark.createDataFrame(moved, TRADES)
+    keys = df.groupBy("account_id", "code").count().filter("count > 26").select("account_id", "code")
+    assert 1 < keys.count() < 20
+    got = match_lots_by_sale_price(df, 2020, heavy=keys, most_trades=most_trades)
+    got = got.select("account_id", "code", "quantity", "buy_note", "sell_note")
+    expected = brute_force_by_sale_price(moved, dt.date(2019, 6, 30), dt.date(2020, 7, 1))
+    assert sorted(tuple(r) for r in got.collect()) == expected
+
+
 def summaries(df):
     """Allocations and sale summaries of a sweep, without their order."""
     return sorted((tuple(row) for row in df.collect()), key=str)
