@@ -2,7 +2,7 @@
 
 Lines arrive as a stream. The state keeps, per account bucket, every line
 seen so far, and the accepted and quarantined lines they give; a file
-registry gives each file its load id on first arrival. Every micro-batch
+registry gives each file its load id on first arrival. Every merge of new lines
 re-classifies the touched buckets from all their lines, so a file that
 arrives late but sorts earlier still wins its contract notes: once every file
 has arrived, the accepted rows equal one batch load over all files taken in
@@ -11,7 +11,7 @@ file-name order, whatever the arrival order or grouping.
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from sparklots.session import run_dir
 from sparklots.sources import exports
 from sparklots.sources.store import commit_folder
 from sparklots.sources.tables import path_exists, read_table, stream_source
-from sparklots.streaming.state import BucketState, account_bucket, run_available
+from sparklots.streaming.state import BucketState, new_version, run_available
 
 LINES_DDL = "file_name string, line_no int, account_id bigint, line string"
 FILES_DDL = "file_name string, account_id bigint, file_index bigint, load_id bigint"
@@ -44,38 +44,31 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 FILES_DDL_COLUMNS = ["file_name", "account_id", "file_index", "load_id"]
 
 
-def exports_handler(state: BucketState, trades: DataFrame, load_date, base_trade: int, base_load: int):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.last_batch():
-            return
-        spark = batch.sparkSession
-        work = f"{state.path}/_work-{uuid.uuid4().hex}"
-        batch.select("file_name", "line_no", "account_id", "line").write.mode("error").parquet(work + "/batch")
-        lines = spark.read.schema(LINES_DDL).parquet(work + "/batch")
-        touched = state.touched_buckets(lines)
-        if not touched:
-            return
-        known = read_files(spark, state.path)
-        arrived = lines.join(known.select("file_name"), ["file_name"], "left_anti")
-        offset = known.count()
-        numbered = exports.number_files(arrived, base_load + offset).withColumn(
-            "file_index", F.col("file_index") + F.lit(offset)
-        )
-        commit_folder(spark, numbered, f"{state.path}/files/batch={batch_id}")
-        files = read_files(spark, state.path)
-        all_lines = state.read("lines", LINES_DDL, touched).unionByName(lines)
-        exports.parse_export_lines(all_lines).write.mode("error").parquet(work + "/parsed")
-        classified = exports.classify_lines(spark.read.parquet(work + "/parsed"), trades)
-        classified.write.mode("error").parquet(work + "/classified")
-        classified = spark.read.parquet(work + "/classified")
-        accepted = exports.accepted_trades(classified, files, base_trade, load_date)
-        state.commit(batch_id, {
-            "lines": all_lines.withColumn("bucket", account_bucket(state.buckets)),
-            "accepted": accepted.withColumn("bucket", account_bucket(state.buckets)),
-            "rejects": exports.rejected_lines(classified).withColumn("bucket", account_bucket(state.buckets)),
-        }, touched)
-
-    return handle
+def merge_exports(state: BucketState, trades: DataFrame, load_date, base_trade: int, base_load: int,
+                  lines: DataFrame, batch_id: int) -> None:
+    """Number the files in ``lines`` and classify all lines of their accounts again."""
+    spark = state.spark
+    touched = state.touched_buckets(lines)
+    version = new_version()
+    known = read_files(spark, state.path)
+    new_files = lines.join(known.select("file_name"), ["file_name"], "left_anti")
+    offset = known.count()
+    numbered = exports.number_files(new_files, base_load + offset).withColumn(
+        "file_index", F.col("file_index") + F.lit(offset)
+    )
+    commit_folder(spark, numbered, f"{state.path}/files/batch={batch_id}")
+    files = read_files(spark, state.path)
+    work = f"{state.path}/_work-{version}"
+    old_lines = state.read("lines", LINES_DDL, touched)
+    all_lines = state.put(version, "lines", old_lines.unionByName(lines), LINES_DDL)
+    exports.parse_export_lines(all_lines).write.mode("error").parquet(work + "/parsed")
+    classified = exports.classify_lines(spark.read.parquet(work + "/parsed"), trades)
+    classified.write.mode("error").parquet(work + "/classified")
+    classified = spark.read.parquet(work + "/classified")
+    accepted = exports.accepted_trades(classified, files, base_trade, load_date)
+    state.put(version, "accepted", accepted, ACCEPTED_DDL)
+    state.put(version, "rejects", exports.rejected_lines(classified), REJECTS_DDL)
+    state.publish(version, batch_id, touched)
 
 
 def run_exports_stream(spark: SparkSession, source: str, trades: DataFrame, load_date, state_path: str,
@@ -88,8 +81,8 @@ def run_exports_stream(spark: SparkSession, source: str, trades: DataFrame, load
     base_trade, base_load = (ids[0] or 0) + 1, (ids[1] or 0) + 1
     stream = spark.readStream.schema(LINES).option("maxFilesPerTrigger", max_files).parquet(source)
     state = BucketState(spark, state_path)
-    handler = exports_handler(state, trades.select(*TRADE_COLUMNS), load_date, base_trade, base_load)
-    run_available(stream, handler, state_path + "/_checkpoint")
+    merge = partial(merge_exports, state, trades.select(*TRADE_COLUMNS), load_date, base_trade, base_load)
+    run_available(stream, state, merge)
     return state
 
 

@@ -1,7 +1,7 @@
 """Allocations kept current while trades stream in.
 
 The state holds, per account bucket, the current trades and the allocations
-of their keys. For every micro-batch:
+of their keys. Whenever new trades are merged:
 
 * a key whose new trades are all dated after everything it held is matched
   incrementally: its open lots (quantity less allocations) and its new trades
@@ -10,23 +10,25 @@ of their keys. For every micro-batch:
   all of its current trades, which is what the all-history matching gives.
 
 Either way the allocations equal all-history matching of the trades seen so
-far, whatever the grouping of the batches.
+far, whatever the grouping of the batches. Keys with very many trades are
+matched in price bands.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklots.operators.current import current_trades
 from sparklots.operators.matching import match_lots, sweep, sweep_input
+from sparklots.operators.price_bands import heavy_keys
 from sparklots.rules import DEFAULT_RULES, Rules
 from sparklots.schemas import ALLOCATION_COLUMNS, TRADE_COLUMNS, TRADES
 from sparklots.session import run_dir
 from sparklots.sources.tables import stream_source
-from sparklots.streaming.state import BucketState, account_bucket, run_available
+from sparklots.streaming.state import BucketState, new_version, run_available
 
 TRADES_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADES.fields)
 ALLOCATIONS_DDL = (
@@ -84,38 +86,29 @@ def continue_keys(old_trades: DataFrame, old_alloc: DataFrame, new: DataFrame, k
         "account_id", F.col("buy_note").alias("contract_note")
     )
     open_lots = lots.join(open_notes, ["account_id", "contract_note"], "left_semi")
-    fresh = current_trades(new.join(keys, KEY, "left_semi"))
+    # A note can move to another key within the new rows: its last version decides.
+    fresh = current_trades(new).join(keys, KEY, "left_semi")
     rows = sweep_input(open_lots.select(*TRADE_COLUMNS).unionByName(fresh.select(*TRADE_COLUMNS)), opening)
     return sweep(rows, rules).select(*ALLOCATION_COLUMNS)
 
 
-def matching_handler(state: BucketState, rules: Rules = DEFAULT_RULES):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.last_batch():
-            return
-        touched = state.touched_buckets(batch)
-        if not touched:
-            return
-        spark = batch.sparkSession
-        work = f"{state.path}/_work-{uuid.uuid4().hex}"
-        batch.select(*TRADE_COLUMNS).write.mode("error").parquet(work + "/batch")
-        new = spark.read.schema(TRADES_DDL).parquet(work + "/batch")
-        old_trades = state.read("trades", TRADES_DDL, touched)
-        old_alloc = state.read("allocations", ALLOCATIONS_DDL, touched)
-        old_current = current_trades(old_trades)
-        carry_on, rematch = split_keys(old_current, new)
-        trades = old_trades.unionByName(new)
-        current = current_trades(trades)
-        redone = match_lots(current.join(rematch, KEY, "left_semi"), rules)
-        continued = continue_keys(old_current, old_alloc, new, carry_on, rules)
-        kept = old_alloc.join(rematch, KEY, "left_anti")
-        allocations = kept.unionByName(redone).unionByName(continued)
-        state.commit(batch_id, {
-            "trades": trades.withColumn("bucket", account_bucket(state.buckets)),
-            "allocations": allocations.withColumn("bucket", account_bucket(state.buckets)),
-        }, touched)
-
-    return handle
+def merge_allocations(state: BucketState, rules: Rules, new: DataFrame, batch_id: int) -> None:
+    """Bring the trades and allocations of the accounts in ``new`` up to date."""
+    touched = state.touched_buckets(new)
+    version = new_version()
+    new = new.select(*TRADE_COLUMNS)
+    old_trades = state.read("trades", TRADES_DDL, touched)
+    old_alloc = state.read("allocations", ALLOCATIONS_DDL, touched)
+    trades = state.put(version, "trades", current_trades(old_trades.unionByName(new)), TRADES_DDL)
+    if state.last_batch() < 0:
+        allocations = match_lots(trades, rules, heavy_keys(trades))
+    else:
+        carry_on, rematch = split_keys(old_trades, new)
+        redone = match_lots(trades.join(rematch, KEY, "left_semi"), rules, heavy_keys(trades))
+        continued = continue_keys(old_trades, old_alloc, new, carry_on, rules)
+        allocations = old_alloc.join(rematch, KEY, "left_anti").unionByName(redone).unionByName(continued)
+    state.put(version, "allocations", allocations, ALLOCATIONS_DDL)
+    state.publish(version, batch_id, touched)
 
 
 def run_matching_stream(spark: SparkSession, source: str, state_path: str, max_files: int = 1,
@@ -123,7 +116,7 @@ def run_matching_stream(spark: SparkSession, source: str, state_path: str, max_f
     """Stream trade files under ``source`` into the allocation state at ``state_path``."""
     stream = spark.readStream.schema(TRADES).option("maxFilesPerTrigger", max_files).parquet(source)
     state = BucketState(spark, state_path)
-    run_available(stream, matching_handler(state, rules), state_path + "/_checkpoint")
+    run_available(stream, state, partial(merge_allocations, state, rules))
     return state
 
 

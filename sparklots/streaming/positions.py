@@ -8,7 +8,7 @@ positions of the touched accounts are recomputed from those notes.
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from sparklots.operators.current import current_trades
 from sparklots.schemas import TRADES
 from sparklots.session import run_dir
 from sparklots.sources.tables import stream_source
-from sparklots.streaming.state import BucketState, account_bucket, run_available
+from sparklots.streaming.state import BucketState, new_version, run_available
 
 NOTE_COLUMNS = ["trade_id", "account_id", "code", "trade_date", "side", "quantity", "contract_note", "load_date"]
 NOTES_DDL = (
@@ -40,32 +40,21 @@ def positions_of(notes: DataFrame) -> DataFrame:
                       (F.col("bought") - F.col("sold")).cast("long").alias("net"), "last_trade_date")
 
 
-def positions_handler(state: BucketState):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.last_batch():
-            return
-        touched = state.touched_buckets(batch)
-        if not touched:
-            return
-        old = state.read("notes", NOTES_DDL, touched)
-        notes = current_trades(old.unionByName(batch.select(*NOTE_COLUMNS)))
-        notes = notes.withColumn("bucket", account_bucket(state.buckets))
-        work = f"{state.path}/_work-{uuid.uuid4().hex}"
-        notes.write.mode("error").parquet(work)
-        notes = batch.sparkSession.read.parquet(work)
-        state.commit(batch_id, {
-            "notes": notes,
-            "positions": positions_of(notes).withColumn("bucket", account_bucket(state.buckets)),
-        }, touched)
-
-    return handle
+def merge_positions(state: BucketState, new: DataFrame, batch_id: int) -> None:
+    """Bring the notes and positions of the accounts in ``new`` up to date."""
+    touched = state.touched_buckets(new)
+    version = new_version()
+    old = state.read("notes", NOTES_DDL, touched)
+    notes = state.put(version, "notes", current_trades(old.unionByName(new.select(*NOTE_COLUMNS))), NOTES_DDL)
+    state.put(version, "positions", positions_of(notes), POSITIONS_DDL)
+    state.publish(version, batch_id, touched)
 
 
 def run_positions_stream(spark: SparkSession, source: str, state_path: str, max_files: int = 1) -> BucketState:
     """Stream the trade files under ``source`` into the positions state at ``state_path``."""
     stream = spark.readStream.schema(TRADES).option("maxFilesPerTrigger", max_files).parquet(source)
     state = BucketState(spark, state_path)
-    run_available(stream, positions_handler(state), state_path + "/_checkpoint")
+    run_available(stream, state, partial(merge_positions, state))
     return state
 
 

@@ -1,26 +1,31 @@
-"""Bucketed state for ``foreachBatch`` streams, committed once per micro-batch.
+"""Bucketed state for ``foreachBatch`` streams, merged in ever larger steps.
 
 Streaming jobs here keep their state as Parquet tables split into buckets by a
-hash of the account. A micro-batch reads the buckets its rows touch, computes
-their new content, writes it as a new version folder and then replaces one
-small manifest file that names, per bucket, the folder holding its current
-rows, together with the id of the last committed micro-batch.
-
-* Exactly once: a micro-batch whose id the manifest already holds is skipped,
-  so a restart that replays it changes nothing.
+hash of the account. A micro-batch is first only stored, as it arrived. When as
+many micro-batches wait as the state already holds, and at the end of a run, the
+waiting rows are merged: the buckets they touch are read, their new content is
+written as a new version folder, and one small manifest file is replaced that
+names, per bucket, the folder holding its current rows, together with the id of
+the last merged micro-batch.
+
+* Exactly once: a micro-batch is stored under its id and the manifest tells which
+  ids are merged, so a restart that replays one changes nothing.
 * Lost executors: every state read is a Parquet scan of committed folders, so
   nothing lives only in memory between batches.
-* Bounded work: a batch rewrites only the buckets it touches.
+* Bounded work: each merge within a run at least doubles what is merged, so a
+  history in many files is rewritten a few times and not once per file.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklots.sources.store import _fs, read_manifest, _write_manifest
+from sparklots.sources.store import _fs, _write_manifest, commit_folder, read_manifest
+from sparklots.sources.tables import subfolders
 
 BATCH_KEY = "_batch"
 DEFAULT_BUCKETS = 64
@@ -58,15 +63,32 @@ class BucketState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame], touched: list[int]) -> None:
-        """Write the new content of the ``touched`` buckets and the manifest.
+    def keep(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch until it is merged; one that is stored already stays as it is."""
+        commit_folder(self.spark, batch, f"{self.path}/arrived/batch={batch_id}")
+
+    def waiting(self) -> list[int]:
+        """Ids of the stored micro-batches that are not merged yet."""
+        last = self.last_batch()
+        ids = [int(name[6:]) for name in subfolders(self.spark, f"{self.path}/arrived") if name.startswith("batch=")]
+        return sorted(i for i in ids if i > last)
+
+    def arrived(self, batch_ids: list[int], schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/arrived/batch={i}" for i in batch_ids])
 
-        Each frame in ``tables`` carries a ``bucket`` column and holds the full
-        new content of the touched buckets of that table.
+    def put(self, version: str, name: str, rows: DataFrame, schema: str) -> DataFrame:
+        """Write the new content of table ``name`` in the touched buckets, and read it back.
+
+        Readers of the state see it once ``version`` is published.
         """
-        version = f"v-{uuid.uuid4().hex}"
-        for name, df in tables.items():
-            df.write.mode("error").partitionBy("bucket").parquet(f"{self.path}/{version}/{name}")
+        folder = f"{self.path}/{version}/{name}"
+        # Without gathering each bucket's rows first, every task would write a file per bucket.
+        rows = rows.withColumn("bucket", account_bucket(self.buckets)).hint("rebalance", F.col("bucket"))
+        rows.write.mode("error").partitionBy("bucket").parquet(folder)
+        return self.spark.read.schema(schema).parquet(folder).drop("bucket")
+
+    def publish(self, version: str, batch_id: int, touched: list[int]) -> None:
+        """Make ``version`` the content of the ``touched`` buckets, with all batches up to ``batch_id``."""
         entries = self.manifest()
         for bucket in touched:
             entries[str(bucket)] = version
@@ -79,12 +101,33 @@ class BucketState:
         return sorted(row["b"] for row in rows)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now through ``handler(df, batch_id)`` and stop."""
+def new_version() -> str:
+    return f"v-{uuid.uuid4().hex}"
+
+
+def run_available(stream: DataFrame, state: BucketState, merge: Callable[[DataFrame, int], None]) -> None:
+    """Bring ``state`` up to date with everything available now, and stop.
+
+    ``merge(rows, batch_id)`` adds the rows of all waiting micro-batches, the last
+    of which is ``batch_id``, and publishes the result.
+    """
+    def merge_waiting() -> None:
+        if ids := state.waiting():
+            merge(state.arrived(ids, stream.schema), ids[-1])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merged = state.last_batch() + 1
+        if batch_id < merged:
+            return
+        state.keep(batch, batch_id)
+        if batch_id + 1 >= 2 * merged:
+            merge_waiting()
+
     query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{state.path}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    merge_waiting()

@@ -11,6 +11,7 @@ from fixtures import worked_example_rows
 from sparklots.operators.current import current_trades
 from sparklots.operators.matching import match_lots
 from sparklots.schemas import ALLOCATION_COLUMNS, LINES, TRADES
+from sparklots.sources.tables import subfolders
 from sparklots.streaming import exports as stream_exports
 from sparklots.streaming import matching as stream_matching
 from sparklots.streaming import positions as stream_positions
@@ -83,3 +84,16 @@ def test_export_stream_lets_earlier_named_files_win(spark):
     winners = {r.contract_note: r.source_file for r in accepted}
     assert winners[7002] == "acct1_a.csv"
     assert len({r.trade_id for r in accepted}) == len(accepted)
+
+
+def test_state_is_rewritten_a_few_times_not_once_per_file(spark):
+    rows = worked_example_rows()
+    source = split_into_files(spark, rows, [range(i, i + 2) for i in range(0, 24, 2)])
+    path = scratch()
+    state = stream_positions.run_positions_stream(spark, source, path)
+    # 12 micro-batches: merged after the 1st, 2nd, 4th and 8th, and at the end.
+    assert len([name for name in subfolders(spark, path) if name.startswith("v-")]) == 5
+    assert state.waiting() == []
+    got = state.read("positions", stream_positions.POSITIONS_DDL)
+    expected = positions_of(current_trades(spark.createDataFrame(rows, TRADES)))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
