@@ -18,9 +18,9 @@ def month_end(number: Column) -> Column:
 
 
 def _until_next(df: DataFrame, keys: list[str], last_month: int) -> DataFrame:
-    """Add ``months``: those from a row's month up to the one before the key's next row."""
+    """Add ``until``: the last month before the key's next row."""
     following = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
-    return df.withColumn("months", F.sequence("month", F.coalesce(following - 1, F.lit(last_month))))
+    return df.withColumn("until", F.coalesce(following - 1, F.lit(last_month)))
 
 
 def monthly_prices(trades: DataFrame, last_month: int) -> DataFrame:
@@ -32,7 +32,7 @@ def monthly_prices(trades: DataFrame, last_month: int) -> DataFrame:
     last_trade = F.max(F.struct("trade_date", "contract_note", "trade_id", "unit_price"))
     prices = trades.groupBy("code", month_number(F.col("trade_date")).alias("month")).agg(last_trade.alias("last"))
     filled = _until_next(prices, ["code"], last_month).select(
-        "code", F.explode("months").alias("month"), F.col("last.unit_price").alias("price")
+        "code", F.explode(F.sequence("month", "until")).alias("month"), F.col("last.unit_price").alias("price")
     )
     return filled.groupBy("code").agg(
         F.min("month").alias("first_month"),
@@ -66,10 +66,22 @@ def month_end_portfolios(current: DataFrame, allocations: DataFrame) -> DataFram
         .groupBy(*key, "month").agg(F.sum("shares").alias("shares"), F.sum("cost").alias("cost"))
         .withColumns({name: F.sum(name).over(so_far) for name in ("shares", "cost")})
     )
-    held = _until_next(positions, key, last_month).filter(F.col("shares") > 0).drop("month")
-    valued = held.join(monthly_prices(trades, last_month), ["code"]).withColumn("month", F.explode("months"))
-    price = F.get(F.col("prices"), F.col("month") - F.col("first_month"))
-    value = (F.col("shares").cast("decimal(20,0)") * price).cast("decimal(38,5)")
+    held = _until_next(positions, key, last_month).filter(F.col("shares") > 0)
+    # The months are spread out only where an account's rows are together: the sums of
+    # all accounts and months would otherwise be begun in every task.
+    first = F.col("month") - F.col("first_month") + 1
+    tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valued = (
+        held.join(monthly_prices(trades, last_month), ["code"])
+        .select(
+            "account_id", "month", "shares", "cost",
+            F.slice("prices", first, F.col("until") - F.col("month") + 1).alias("prices"),
+        )
+        .repartition(tasks, "account_id")
+        .select("account_id", "month", "shares", "cost", F.posexplode("prices").alias("later", "price"))
+        .withColumn("month", F.col("month") + F.col("later"))
+    )
+    value = (F.col("shares").cast("decimal(20,0)") * F.col("price")).cast("decimal(38,5)")
     totals = valued.groupBy("account_id", "month").agg(
         F.count("*").cast("long").alias("securities"),
         F.sum("cost").cast("decimal(38,5)").alias("cost"),
