@@ -41,53 +41,53 @@ def _tax_year(day: int) -> int:
 
 
 class _Lot:
-    __slots__ = ("day", "left", "long", "note", "price")
+    """A lot with the shares it has left under each order; one object serves all orders."""
 
-    def __init__(self, day: int, price: int, note: int, left: int):
-        self.day, self.price, self.note, self.left, self.long = day, price, note, left, False
+    __slots__ = ("day", "left", "long", "price")
 
-    @property
-    def dearest(self) -> tuple:
-        return -self.price, -self.day, -self.note
+    def __init__(self, day: int, price: int, quantity: int):
+        self.day, self.price, self.left, self.long = day, price, [quantity] * len(ORDERS), False
 
 
 class _Heap:
     """Open lots by an order that does not change."""
 
-    def __init__(self, order):
-        self.order, self.lots = order, []
+    def __init__(self, number: int):
+        self.number, self.lots = number, []
 
-    def add(self, lot: _Lot) -> None:
-        heapq.heappush(self.lots, (self.order(lot), lot))
+    def add(self, entry: tuple) -> None:
+        heapq.heappush(self.lots, entry)
 
     def first(self, day: int, price: int) -> _Lot | None:
-        while self.lots and not self.lots[0][1].left:
+        while self.lots and not self.lots[0][-1].left[self.number]:
             heapq.heappop(self.lots)
-        return self.lots[0][1] if self.lots else None
+        return self.lots[0][-1] if self.lots else None
 
 
 class _LeastTaxed:
     """Open lots by what a share is taxed in the sale at hand, equal ones dearest first."""
 
-    def __init__(self, taxed, long_days: int):
-        self.taxed, self.long_days = taxed, long_days
+    def __init__(self, number: int, taxed, long_days: int):
+        self.number, self.taxed, self.long_days = number, taxed, long_days
         self.young, self.old, self.waiting = [], [], deque()
 
-    def add(self, lot: _Lot) -> None:
-        heapq.heappush(self.young, (lot.dearest, lot))
-        self.waiting.append(lot)
+    def add(self, entry: tuple) -> None:
+        heapq.heappush(self.young, entry)
+        self.waiting.append(entry)
 
     def first(self, day: int, price: int) -> _Lot | None:
-        while self.waiting and day - self.waiting[0].day >= self.long_days:
-            lot = self.waiting.popleft()
-            lot.long = True
-            heapq.heappush(self.old, (lot.dearest, lot))
-        while self.young and (self.young[0][1].long or not self.young[0][1].left):
+        while self.waiting and day - self.waiting[0][-1].day >= self.long_days:
+            entry = self.waiting.popleft()
+            entry[-1].long = True
+            if entry[-1].left[self.number]:
+                heapq.heappush(self.old, entry)
+        while self.young and (self.young[0][-1].long or not self.young[0][-1].left[self.number]):
             heapq.heappop(self.young)
-        while self.old and not self.old[0][1].left:
+        while self.old and not self.old[0][-1].left[self.number]:
             heapq.heappop(self.old)
-        tops = [heap[0][1] for heap in (self.young, self.old) if heap]
-        return min(tops, key=lambda lot: (self.taxed(lot, day, price), lot.dearest), default=None)
+        tops = [heap[0] for heap in (self.young, self.old) if heap]
+        best = min(tops, key=lambda entry: (self.taxed(entry[-1], day, price), entry[:-1]), default=None)
+        return best and best[-1]
 
 
 def _compare(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
@@ -120,19 +120,18 @@ def _compare(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.Rec
                 year = _tax_year(day)
             if (account, code) != key:
                 key = account, code
-                orders = [
-                    _Heap(lambda lot: lot.dearest), _Heap(lambda lot: (lot.day, lot.note)),
-                    _LeastTaxed(taxed, rules.long_term_days),
-                ]
+                orders = [_Heap(0), _Heap(1), _LeastTaxed(2, taxed, rules.long_term_days)]
             if is_buy:
-                for order in orders:
-                    order.add(_Lot(day, price, note, quantity))
+                lot = _Lot(day, price, quantity)
+                dearest = (-price, -day, -note, lot)
+                for order, entry in zip(orders, (dearest, (day, note, lot), dearest), strict=True):
+                    order.add(entry)
                 continue
             for number, order in enumerate(orders):
                 need = quantity
                 while need and (lot := order.first(day, price)):
-                    taken = min(need, lot.left)
-                    lot.left -= taken
+                    taken = min(need, lot.left[number])
+                    lot.left[number] -= taken
                     need -= taken
                     totals[number] += taken * taxed(lot, day, price)
             matched += quantity - need  # the same for every order: each takes all it can get
