@@ -21,7 +21,7 @@ from sparklots.session import run_dir
 from sparklots.sources import exports
 from sparklots.sources.store import commit_folder
 from sparklots.sources.tables import path_exists, read_table, stream_source
-from sparklots.streaming.state import BucketState, new_version, run_available
+from sparklots.streaming.state import BucketState, file_stream, new_version, run_available
 
 LINES_DDL = "file_name string, line_no int, account_id bigint, line string"
 FILES_DDL = "file_name string, account_id bigint, file_index bigint, load_id bigint"
@@ -72,14 +72,14 @@ def merge_exports(state: BucketState, trades: DataFrame, load_date, base_trade:
 
 
 def run_exports_stream(spark: SparkSession, source: str, trades: DataFrame, load_date, state_path: str,
-                       max_files: int = 1) -> BucketState:
+                       max_files: int | None = 1) -> BucketState:
     """Stream export-line files under ``source`` into the load state at ``state_path``.
 
     ``trades`` is the store at the start; new ids continue after its largest.
     """
     ids = trades.agg(F.max("trade_id"), F.max("load_id")).first()
     base_trade, base_load = (ids[0] or 0) + 1, (ids[1] or 0) + 1
-    stream = spark.readStream.schema(LINES).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = file_stream(spark, source, LINES, max_files)
     state = BucketState(spark, state_path)
     merge = partial(merge_exports, state, trades.select(*TRADE_COLUMNS), load_date, base_trade, base_load)
     run_available(stream, state, merge)
@@ -111,5 +111,5 @@ def stream_load_exports(spark: SparkSession, root: str, load_date: str = "2027-0
     """Rows appended by streaming the waiting export files into the store."""
     path = run_dir(spark, "stream_load_exports")
     trades = read_table(spark, root, "trades")
-    state = run_exports_stream(spark, stream_source(root, "export_lines"), trades, load_date, path)
+    state = run_exports_stream(spark, stream_source(root, "export_lines"), trades, load_date, path, max_files=None)
     return state.read("accepted", ACCEPTED_DDL).select(*TRADE_COLUMNS)

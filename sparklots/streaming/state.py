@@ -14,6 +14,8 @@ the last merged micro-batch.
   nothing lives only in memory between batches.
 * Bounded work: each merge within a run at least doubles what is merged, so a
   history in many files is rewritten a few times and not once per file.
+* Few steps: a micro-batch takes files up to a total size, as each one costs a
+  round of jobs however little it holds.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparklots.sources.store import _fs, _write_manifest, commit_folder, read_manifest
 from sparklots.sources.tables import subfolders
 
 BATCH_KEY = "_batch"
 DEFAULT_BUCKETS = 64
+#: Size of the files that one micro-batch takes; a larger file is taken alone.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def account_bucket(buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -101,6 +106,15 @@ class BucketState:
         return sorted(row["b"] for row in rows)
 
 
+def file_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The Parquet files at ``source`` as a stream, oldest first.
+
+    A micro-batch takes up to ``max_files`` of them, or files of :data:`BATCH_BYTES` together.
+    """
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
+
+
 def new_version() -> str:
     return f"v-{uuid.uuid4().hex}"
 

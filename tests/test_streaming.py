@@ -11,6 +11,7 @@ from fixtures import worked_example_rows
 from sparklots.operators.current import current_trades
 from sparklots.operators.matching import match_lots
 from sparklots.schemas import ALLOCATION_COLUMNS, LINES, TRADES
+from sparklots.session import shared_dir
 from sparklots.sources.tables import subfolders
 from sparklots.streaming import exports as stream_exports
 from sparklots.streaming import matching as stream_matching
@@ -97,3 +98,20 @@ def test_state_is_rewritten_a_few_times_not_once_per_file(spark):
     got = state.read("positions", stream_positions.POSITIONS_DDL)
     expected = positions_of(current_trades(spark.createDataFrame(rows, TRADES)))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def micro_batches(spark, job, root) -> int:
+    """Run a streaming job over the tables at ``root``; how many micro-batches it took."""
+    runs = f"{shared_dir(spark)}/sparklots/{job.__name__}"
+    before = set(subfolders(spark, runs))
+    job(spark, root).count()
+    (run,) = set(subfolders(spark, runs)) - before
+    return len([name for name in subfolders(spark, f"{runs}/{run}/arrived") if name.startswith("batch=")])
+
+
+def test_small_files_of_exports_share_a_micro_batch(spark):
+    root = scratch()
+    lines = [(name, n + 1, 1, line) for name, file in (("a.csv", FILE_A), ("b.csv", FILE_B)) for n, line in enumerate(file)]
+    spark.createDataFrame(lines, LINES).repartition(4).write.parquet(f"{root}/export_lines.parquet")
+    spark.createDataFrame(worked_example_rows(), TRADES).write.parquet(f"{root}/trades.parquet")
+    assert micro_batches(spark, stream_exports.stream_load_exports, root) == 1
