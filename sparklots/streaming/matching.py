@@ -28,7 +28,7 @@ from sparklots.rules import DEFAULT_RULES, Rules
 from sparklots.schemas import ALLOCATION_COLUMNS, TRADE_COLUMNS, TRADES
 from sparklots.session import run_dir
 from sparklots.sources.tables import stream_source
-from sparklots.streaming.state import BucketState, new_version, run_available
+from sparklots.streaming.state import BucketState, file_stream, new_version, run_available
 
 TRADES_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADES.fields)
 ALLOCATIONS_DDL = (
@@ -111,10 +111,10 @@ def merge_allocations(state: BucketState, rules: Rules, new: DataFrame, batch_id
     state.publish(version, batch_id, touched)
 
 
-def run_matching_stream(spark: SparkSession, source: str, state_path: str, max_files: int = 1,
+def run_matching_stream(spark: SparkSession, source: str, state_path: str, max_files: int | None = 1,
                         rules: Rules = DEFAULT_RULES) -> BucketState:
     """Stream trade files under ``source`` into the allocation state at ``state_path``."""
-    stream = spark.readStream.schema(TRADES).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = file_stream(spark, source, TRADES, max_files)
     state = BucketState(spark, state_path)
     run_available(stream, state, partial(merge_allocations, state, rules))
     return state
@@ -123,5 +123,5 @@ def run_matching_stream(spark: SparkSession, source: str, state_path: str, max_f
 def stream_lot_matching(spark: SparkSession, root: str) -> DataFrame:
     """Allocations after every streamed trade has arrived; equal to all-history matching."""
     path = run_dir(spark, "stream_lot_matching")
-    state = run_matching_stream(spark, stream_source(root, "trades"), path)
+    state = run_matching_stream(spark, stream_source(root, "trades"), path, max_files=None)
     return state.read("allocations", ALLOCATIONS_DDL).select(*ALLOCATION_COLUMNS)

@@ -17,7 +17,7 @@ from sparklots.operators.current import current_trades
 from sparklots.schemas import TRADES
 from sparklots.session import run_dir
 from sparklots.sources.tables import stream_source
-from sparklots.streaming.state import BucketState, new_version, run_available
+from sparklots.streaming.state import BucketState, file_stream, new_version, run_available
 
 NOTE_COLUMNS = ["trade_id", "account_id", "code", "trade_date", "side", "quantity", "contract_note", "load_date"]
 NOTES_DDL = (
@@ -50,9 +50,9 @@ def merge_positions(state: BucketState, new: DataFrame, batch_id: int) -> None:
     state.publish(version, batch_id, touched)
 
 
-def run_positions_stream(spark: SparkSession, source: str, state_path: str, max_files: int = 1) -> BucketState:
+def run_positions_stream(spark: SparkSession, source: str, state_path: str, max_files: int | None = 1) -> BucketState:
     """Stream the trade files under ``source`` into the positions state at ``state_path``."""
-    stream = spark.readStream.schema(TRADES).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = file_stream(spark, source, TRADES, max_files)
     state = BucketState(spark, state_path)
     run_available(stream, state, partial(merge_positions, state))
     return state
@@ -61,7 +61,7 @@ def run_positions_stream(spark: SparkSession, source: str, state_path: str, max_
 def stream_open_positions(spark: SparkSession, root: str) -> DataFrame:
     """Running positions per account and security after every trade has arrived."""
     path = run_dir(spark, "stream_open_positions")
-    state = run_positions_stream(spark, stream_source(root, "trades"), path)
+    state = run_positions_stream(spark, stream_source(root, "trades"), path, max_files=None)
     return state.read("positions", POSITIONS_DDL).select(
         "account_id", "code", "bought", "sold", "net", "last_trade_date"
     )

@@ -115,3 +115,10 @@ def test_small_files_of_exports_share_a_micro_batch(spark):
     spark.createDataFrame(lines, LINES).repartition(4).write.parquet(f"{root}/export_lines.parquet")
     spark.createDataFrame(worked_example_rows(), TRADES).write.parquet(f"{root}/trades.parquet")
     assert micro_batches(spark, stream_exports.stream_load_exports, root) == 1
+
+
+def test_small_files_of_trades_share_a_micro_batch(spark):
+    root = scratch()
+    spark.createDataFrame(worked_example_rows(), TRADES).repartition(4).write.parquet(f"{root}/trades.parquet")
+    assert micro_batches(spark, stream_matching.stream_lot_matching, root) == 1
+    assert micro_batches(spark, stream_positions.stream_open_positions, root) == 1
