@@ -7,7 +7,7 @@ import tracemalloc
 import pyarrow as pa
 
 from sparklots.operators.lot_choices import _compare
-from sparklots.operators.matching import _by_sale_price_sweep, sweep_input
+from sparklots.operators.matching import OUTPUT_ROWS, _by_sale_price_sweep, sweep_input
 from sparklots.operators.price_bands import split_heavy_keys
 from sparklots.plans.ledger_runs import year_links
 from sparklots.rules import DEFAULT_RULES
@@ -65,3 +65,14 @@ def test_rows_are_worked_out_once_for_busy_and_other_keys(spark):
     busy = spark.createDataFrame([(100, "C0")], "account_id bigint, code string")
     split, _ = split_heavy_keys(rows, busy, same_day=True, most=5)
     assert "ExistingRDD" not in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_sale_of_very_many_lots_is_given_back_in_parts():
+    lots = 3 * OUTPUT_ROWS
+    rows = [
+        {"account_id": 1, "code": "AAA", "is_buy": n < lots, "day": 10, "price_u": lots - n, "contract_note": n,
+         "quantity": 1 if n < lots else lots, "opening": 1, "fee_u": 1, "gst_u": None, "trade_id": n, "band": 0}
+        for n in range(lots + 1)
+    ]
+    sizes = [batch.num_rows for batch in _by_sale_price_sweep(iter([pa.RecordBatch.from_pylist(rows)]))]
+    assert sum(sizes) == lots and max(sizes) <= OUTPUT_ROWS
