@@ -7,7 +7,7 @@ import tracemalloc
 import pyarrow as pa
 
 from sparklots.operators.lot_choices import _compare
-from sparklots.operators.matching import OUTPUT_ROWS, _by_sale_price_sweep, sweep_input
+from sparklots.operators.matching import OUTPUT_ROWS, _by_sale_price_sweep, sweep, sweep_input, sweep_to_next
 from sparklots.operators.price_bands import split_heavy_keys
 from sparklots.plans.ledger_runs import year_links
 from sparklots.rules import DEFAULT_RULES
@@ -76,3 +76,14 @@ def test_a_sale_of_very_many_lots_is_given_back_in_parts():
     ]
     sizes = [batch.num_rows for batch in _by_sale_price_sweep(iter([pa.RecordBatch.from_pylist(rows)]))]
     assert sum(sizes) == lots and max(sizes) <= OUTPUT_ROWS
+
+
+def test_open_lots_carry_a_sweep_on(spark, tmp_path):
+    rows = sweep_input(spark.createDataFrame(random_trades(9, keys=20), TRADES)).localCheckpoint()
+    middle = rows.approxQuantile("day", [0.5], 0)[0]
+    first, lots = sweep_to_next(rows.filter(rows.day <= middle), f"{tmp_path}/first")
+    later = rows.filter(rows.day > middle)
+    second, _ = sweep_to_next(later.unionByName(lots), f"{tmp_path}/second")
+    assert 0 < lots.count() < rows.filter(rows.is_buy & (rows.day <= middle)).count()
+    links = ["account_id", "sell_note", "buy_note", "quantity"]
+    assert sorted(first.union(second).select(*links).collect()) == sorted(sweep(rows).select(*links).collect())
