@@ -4,8 +4,10 @@ Documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Such sets share nearly all shingles, so they must share some of the
 first ones in any common order. The order here takes rare shingles before
 frequent ones. A rare shingle is indexed alone; frequent ones are indexed in
-pairs, for which the prefix is one shingle longer. Documents that meet in the
-index are then compared exactly.
+pairs, for which the prefix is longer. Shingles belong to a few classes and only
+pairs within a class are indexed: one common shingle more than there are classes
+makes such a pair, so their number does not grow with the square of the prefix.
+Documents that meet in the index are then compared exactly.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from sparklots.llm.words import SPACED, Words, mixed, run_hashes, slices, word_b
 FREQUENT = 32
 #: Larger sets index frequent shingles alone: their prefixes have too many pairs.
 PAIRED_SIZE = 120
+#: Frequent shingles are paired within so many classes, if a set has enough of them.
+PAIR_CLASSES = 16
 #: In the index, groups up to this size are compared pair by pair.
 SMALL_GROUP = 16
 #: Documents of a family that one task compares with as many others.
@@ -56,6 +60,14 @@ def _distinct(hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], document[new]
 
 
+def _pairs(prefix: np.ndarray, classes: int) -> np.ndarray:
+    """A hash of every two shingles of ``prefix`` that are in the same of ``classes`` classes."""
+    one, other = np.triu_indices(len(prefix), 1)
+    group = prefix % np.uint64(classes)
+    same = group[one] == group[other]
+    return mixed(prefix[one[same]] + np.uint64(3) * prefix[other[same]])
+
+
 def signatures(live: np.ndarray, often: np.ndarray, size: int, percent: int) -> np.ndarray:
     """What a set is indexed by. ``live`` are its repeated shingles, ascending.
 
@@ -69,15 +81,17 @@ def signatures(live: np.ndarray, often: np.ndarray, size: int, percent: int) ->
     found = [rare[:wanted]]
     rest = wanted - len(found[0])
     if rest > 0:
-        # Linked sets differ in size by a bounded ratio; near the limit both forms are given.
-        if size * percent < PAIRED_SIZE * 100:
-            prefix = frequent[: rest + 1]
-            one, other = np.triu_indices(len(prefix), 1)
-            found.append(mixed(prefix[one] + np.uint64(3) * prefix[other]))
+        # Linked sets differ in size by a bounded ratio; near a limit both forms are given.
+        # Sets without a common rare shingle share at least ``percent`` of their size in frequent ones.
+        classed = -(-100 * (PAIR_CLASSES + 1) // percent)
+        if size < classed:
+            found.append(_pairs(frequent[: rest + 1], 1))
+        if size * 100 >= classed * percent and size * percent < PAIRED_SIZE * 100:
+            found.append(_pairs(frequent[: rest + PAIR_CLASSES], PAIR_CLASSES))
         # Small sets may have a single shingle in common, and so no pair.
         if size * 100 >= PAIRED_SIZE * percent or size * percent <= 100:
             found.append(frequent[:rest])
-    return np.concatenate(found)
+    return np.unique(np.concatenate(found))
 
 
 def linked(overlap, size, other, percent: int):

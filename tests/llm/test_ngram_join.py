@@ -86,3 +86,24 @@ def test_long_words_of_two_letters_differ():
     other = word.translate({97: "b", 98: "a"})
     block = next(word_blocks(pa.array([f"{word} {other} {word.upper()}"]), SPACED, fold_case=True))
     assert block.hashes[0] == block.hashes[2] != block.hashes[1]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_of_frequent_shingles_have_few_signatures_and_linked_ones_share_one(percent):
+    rng = np.random.default_rng(percent)
+
+    def index(items):
+        return ngram_join.signatures(np.sort(items), np.ones(len(items), bool), len(items), percent)
+
+    for size in range(2, 160):
+        for _ in range(20):
+            pool = rng.integers(0, 2**64, 2 * size, np.uint64)
+            # As many shingles of their own as linked sets of this size can have, dealt to both sides.
+            own = (100 - percent) * size // 100
+            first = rng.integers(0, own + 1)
+            common = pool[: size - own]
+            one = np.concatenate([common, pool[size : size + first]])
+            other = np.concatenate([common, pool[size + first : size + own]])
+            assert ngram_join.linked(len(common), len(one), len(other), percent)
+            assert len(np.intersect1d(index(one), index(other)))
+            assert len(index(one)) <= 2 * len(one) + 20
