@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparklots.operators.current import buys
@@ -20,19 +20,39 @@ from sparklots.operators.current import buys
 def clean_ledger(ledger: DataFrame) -> DataFrame:
     """The ledger with copies and re-matched sales removed.
 
-    The first run of each sale is a grouped minimum, aggregated map-side, and
-    the ledger keeps its rows by a semi join on ``(account_id, sell_note,
-    run_id)``; copies go by a grouped duplicate drop. Neither step gathers a
-    sale's rows into one window, so a sale stored a million times still splits
-    across tasks (adaptive execution splits a skewed join key).
+    The ledger is shuffled once, by sale: its first run is found and its copies
+    are dropped where its rows have come together. Rows of later runs that meet
+    before the shuffle are not sent. Rows without account, sale or run are left out.
     """
-    first_runs = ledger.groupBy("account_id", "sell_note").agg(F.min("run_id").alias("run_id"))
+    by_run = Window.partitionBy("account_id", "sell_note").orderBy("run_id")
     return (
-        ledger.join(first_runs, ["account_id", "sell_note", "run_id"], "left_semi")
+        ledger.dropna(subset=["account_id", "sell_note", "run_id"])
+        .withColumn("_rank", F.rank().over(by_run))
+        .filter(F.col("_rank") == 1)
+        .drop("_rank")
         .dropDuplicates(["account_id", "sell_note", "buy_note", "run_id"])
     )
 
 
+def with_ledger_use(trades: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Trades with what the cleaned ledger knows of their notes.
+
+    ``ledger_used`` is the quantity taken from the note as a purchase, and
+    ``ledger_linked`` is true for a note linked as a sale; both are null otherwise.
+    """
+    def note(name: str, used: Column, linked: Column) -> Column:
+        return F.struct(F.col(name).alias("contract_note"), used.alias("used"), linked.alias("linked"))
+
+    bought = note("buy_note", F.col("quantity"), F.lit(None).cast("boolean"))
+    sold = note("sell_note", F.lit(None).cast("long"), F.lit(True))
+    known = (
+        cleaned.select("account_id", F.inline(F.array(bought, sold)))
+        .groupBy("account_id", "contract_note")
+        .agg(F.sum("used").alias("ledger_used"), F.max("linked").alias("ledger_linked"))
+    )
+    return trades.join(known, ["account_id", "contract_note"], "left")
+
+
 def consumed_per_lot(ledger: DataFrame) -> DataFrame:
     """Quantity every purchase lot gave to the ledger's sales, as stored."""
     return ledger.groupBy("account_id", "code", "buy_note").agg(

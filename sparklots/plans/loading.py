@@ -43,7 +43,8 @@ class LoadStore:
     def read(self, name: str, schema) -> DataFrame:
         path = self.folder(name)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            # Without a limit of 0, Spark does not know that it is empty and shuffles what it is joined with.
+            return self.spark.createDataFrame([], schema).limit(0)
         df = self.spark.read.schema(schema).parquet(path)
         return df.select(*self.spark.createDataFrame([], schema).columns)
 

@@ -90,15 +90,20 @@ def ledger_profit_loss_report(spark: SparkSession, root: str, year: int = REPORT
 
 def ledger_report(trades: DataFrame, ledger: DataFrame, year: int, rules: Rules = DEFAULT_RULES,
                   with_grand_total: bool = False) -> DataFrame:
-    """The report of ``year`` from current trades and the links of a stored ledger."""
+    """The report of ``year`` from current trades and the links of a stored ledger.
+
+    Only the links of reported sales are cleaned and priced. The sale and lot lines
+    are written once, as each kind of totals and the report itself read them.
+    """
+    spark, path = trades.sparkSession, run_dir(trades.sparkSession, "report_lines")
     trades = matchable_trades(trades)
     sale_rows = sale_lines(trades, year, rules)
     reported = sale_rows.select("account_id", "sell_note")
-    links = clean_ledger(ledger).select(*ALLOCATION_COLUMNS)
-    links = links.join(reported, ["account_id", "sell_note"], "left_semi")
+    links = clean_ledger(ledger.join(reported, ["account_id", "sell_note"], "left_semi")).select(*ALLOCATION_COLUMNS)
     details = lot_details_from_links(links, buys(trades))
     lines = profit_loss_lines(sale_rows, lot_lines(price_allocations(details, rules), None, rules))
-    return profit_loss_report(lines, with_grand_total)
+    lines.write.mode("error").parquet(path)
+    return profit_loss_report(spark.read.schema(lines.schema).parquet(path), with_grand_total)
 
 
 def with_grand_total_types(report: DataFrame) -> DataFrame:

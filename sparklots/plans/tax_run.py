@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklots.functions.dates import report_window
-from sparklots.operators.current import current_trades
+from sparklots.functions.dates import in_window, report_window
+from sparklots.operators.current import BUY, current_trades, matchable_trades
+from sparklots.operators.ledger import clean_ledger, with_ledger_use
 from sparklots.operators.price_bands import heavy_keys
 from sparklots.operators.reports import write_csv_by_account
 from sparklots.plans.common import INCREMENTAL_YEAR, LOAD_DATE, table
@@ -27,16 +28,18 @@ from sparklots.sources.run_store import RunStore
 
 # What matching and the report read of a trade.
 _MATCHED_COLUMNS = [
-    "trade_id", "account_id", "code", "trade_date", "side", "quantity", "unit_price",
+    "account_id", "code", "trade_date", "side", "quantity", "unit_price",
     "brokerage_incl_gst", "gst", "contract_note",
+    "ledger_used", "ledger_linked",
 ]
 
 
 def extend_store(store: RunStore, lines: DataFrame, year: int, load_date) -> DataFrame:
     """Add one run to ``store``: load the files in ``lines`` and match sales up to 1 July ``year``.
 
-    Returns the current trades afterwards. They are written once, as matching and
-    report read them several times.
+    Returns the current trades that the report of ``year`` reads: all purchases and
+    the year's sales, together with sales that had no links. They are written once,
+    with their use by the ledger, as matching and report read them several times.
     """
     spark = store.spark
     work = run_dir(spark, "tax_run")
@@ -48,12 +51,16 @@ def extend_store(store: RunStore, lines: DataFrame, year: int, load_date) -> Dat
         load_date, loads,
     )
     extended = current_trades(trades.unionByName(loaded.select(*trades.columns)))
-    extended.select(*_MATCHED_COLUMNS).write.mode("error").parquet(f"{work}/current")
+    # The ledger's use joins the trades where their notes have been brought together already.
+    known = matchable_trades(with_ledger_use(extended, clean_ledger(ledger)))
+    of_the_year = in_window(F.col("trade_date"), year, DEFAULT_RULES)
+    needed = (F.col("side") == BUY) | F.col("ledger_linked").isNull() | of_the_year
+    known.filter(needed).select(*_MATCHED_COLUMNS).write.mode("error").parquet(f"{work}/current")
     current = spark.read.parquet(f"{work}/current")
 
     last_day = report_window(year, DEFAULT_RULES)[1]
     run_id = (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
-    links = year_links(current, ledger, year, last_day=last_day, heavy=heavy_keys(current))
+    links = year_links(current, None, year, last_day=last_day, heavy=heavy_keys(current))
     append_run(links, f"{run}/lot_ledger", run_id)
     linked = not spark.read.schema(LOT_LEDGER).parquet(f"{run}/lot_ledger").isEmpty()
     if linked or not loads.audits().isEmpty():

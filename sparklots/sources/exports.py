@@ -119,10 +119,8 @@ def classify_lines(parsed: DataFrame, stored_trades: DataFrame) -> DataFrame:
 
     A well-formed line is refused when its ``(account_id, contract_note)`` is
     already stored, or when an earlier well-formed line (by file name, then
-    line number) carries the same note. The earliest line per note is the
-    minimum of a ``(file_name, line_no)`` struct in a grouped aggregation rather
-    than a window, so one note repeated a million times still aggregates
-    map-side.
+    line number) carries the same note. The lines are brought together by note
+    once, for both checks.
     """
     note = ["account_id", "contract_note"]
     # Only the waiting lines' notes matter; the rest of the store is dropped before anything is grouped.
@@ -130,21 +128,17 @@ def classify_lines(parsed: DataFrame, stored_trades: DataFrame) -> DataFrame:
         stored_trades.select(*note).join(parsed.select(*note), note, "left_semi")
         .distinct().withColumn("_stored", F.lit(True))
     )
-    valid = parsed.filter(F.col("format_error").isNull())
-    first = valid.groupBy("account_id", "contract_note").agg(
-        F.min(F.struct("file_name", "line_no", "line")).alias("_first")
+    well_formed_first = Window.partitionBy(*note).orderBy(
+        F.col("format_error").isNotNull(), "file_name", "line_no", "line"
     )
-    flagged = (
-        parsed.join(stored, ["account_id", "contract_note"], "left")
-        .join(first, ["account_id", "contract_note"], "left")
-    )
-    is_first = F.col("_first") == F.struct("file_name", "line_no", "line")
+    flagged = parsed.join(stored, note, "left").withColumn("_place", F.rank().over(well_formed_first))
+    repeated = (F.col("_place") > 1) & F.col("account_id").isNotNull()
     reason = (
         F.when(F.col("format_error").isNotNull(), F.col("format_error"))
         .when(F.col("_stored").isNotNull(), F.lit("already_loaded"))
-        .when(~is_first, F.lit("repeated_note"))
+        .when(repeated, F.lit("repeated_note"))
     )
-    return flagged.withColumn("reason", reason).drop("_stored", "_first")
+    return flagged.withColumn("reason", reason).drop("_stored", "_place")
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from sparklots.operators.current import current_trades
+from sparklots.operators.ledger import clean_ledger, with_ledger_use
 from sparklots.operators.matching import match_lot_details
 from sparklots.plans import history, store, summaries
 from sparklots.plans.common import current
+from sparklots.schemas import LINES, LOT_LEDGER, TRADES
+from sparklots.sources.exports import classify_lines, parse_export_lines
 
 
 def physical(df) -> str:
@@ -52,3 +56,20 @@ def test_report_reads_only_the_window_tax_years(spark, data_dir):
     assert all("2021" in line and "2023" in line for line in scans)
     # The trade store is deduplicated by the matching only, not again for the sale lines.
     assert "trades.parquet" not in plan
+
+
+def test_each_table_is_shuffled_once_when_brought_together(spark):
+    trades, ledger, lines = (spark.createDataFrame([], schema) for schema in (TRADES, LOT_LEDGER, LINES))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        cleaned = clean_ledger(ledger)
+        assert physical(cleaned).count("Exchange hashpartitioning") == 1
+        # The trades, the ledger by sale, and what it knows of each note.
+        known = with_ledger_use(current_trades(trades), cleaned)
+        assert physical(known).count("Exchange hashpartitioning") == 3
+        # The lines when they are parsed, then they, their notes and the stored notes.
+        classified = classify_lines(parse_export_lines(lines), trades)
+        assert physical(classified).count("Exchange hashpartitioning(account_id") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
